@@ -61,3 +61,20 @@ def definition(spark: SparkSession, folder: str, version: int) -> CubeSpec:
     if len(rows) != 1:
         raise ValueError(f"no single put with version {version}")
     return CubeSpec.from_json(rows[0]["definition"])
+
+
+def definitions(spark: SparkSession, folder: str) -> list[tuple[int, str, CubeSpec]]:
+    """Every put of the definition history as ``(version, cube, spec)``.
+
+    Read on the driver only to build column expressions that depend on the
+    rules (which field a cube takes its time from); the history is
+    configuration and does not grow with the events.
+    """
+    configure(spark)
+    rows = (
+        read_cube_versions(spark, folder)
+        .where(F.col("action") == "put")
+        .select("version", "cube", "definition")
+        .collect()
+    )
+    return [(r["version"], r["cube"], CubeSpec.from_json(r["definition"])) for r in rows]
