@@ -29,10 +29,13 @@ so a stream can carry it from one micro-batch to the next.
 
 from __future__ import annotations
 
+import sys
+
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -239,3 +242,8 @@ def admit(
     if state is None:
         return events.withColumn("label", F.lit(None).cast("string")).limit(0), None
     return label(events, state), state
+
+
+# The pandas steps above run in Python workers; shipping their code with the
+# job lets executors run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
