@@ -154,9 +154,6 @@ def _reject_constant(text: str):
     raise ValueError(f"not JSON: {text}")
 
 
-_STRICT = json.JSONDecoder(parse_constant=_reject_constant)
-
-
 def _value_end(content: bytes, i: int) -> int | None:
     """End offset of the JSON value starting at ``i``, found by tracking
     strings and nesting only; None when the file ends first."""
@@ -206,7 +203,7 @@ def scan_concatenated_file(path: str, content: bytes) -> Iterator[tuple]:
         if end is not None:
             text = content[i:end].decode("utf-8", "replace")
             try:
-                _STRICT.decode(text)
+                json.loads(text, parse_constant=_reject_constant)
             except ValueError:
                 text = None
         if text is None:
