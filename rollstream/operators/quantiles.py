@@ -26,7 +26,7 @@ def order_key(v: Column) -> Column:
     a = F.abs(v)
     e = (F.length(F.bin(a)) - 1).cast("long")
     shift = F.greatest(e - F.lit(MANTISSA_BITS), F.lit(0)).cast("int")
-    m = F.shiftright(a, shift)
+    m = F.call_function("shiftright", a, shift)
     pos = e * F.lit(1 << (MANTISSA_BITS + 1)) + m
     return F.when(v == 0, F.lit(0).cast("long")).when(v > 0, pos).otherwise(-pos)
 

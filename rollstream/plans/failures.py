@@ -10,6 +10,40 @@ from rollstream.operators import routing as R
 from rollstream.plans.common import configure, split
 from rollstream.sources.tables import read_cube_failures, read_cube_versions
 
+#: Failure runs stated as one sequential window over each cube's log (DuckDB
+#: dialect): a test of the sliced computation in ``failure_bursts``.
+FAILURE_RUNS_SQL = """
+WITH f AS (SELECT DISTINCT cube, seq, failed_at, cause FROM cube_failures),
+ordered AS (
+  SELECT *, failed_at - lag(failed_at) OVER w AS gap, row_number() OVER w AS rn
+  FROM f
+  WINDOW w AS (PARTITION BY cube ORDER BY failed_at, seq, cause NULLS FIRST)
+),
+runs AS (
+  SELECT *, sum(CASE WHEN gap IS NULL OR gap > 500 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY cube ORDER BY rn ROWS UNBOUNDED PRECEDING) AS run_id
+  FROM ordered
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY cube, run_id ORDER BY rn) AS pos FROM runs
+)
+SELECT cube, min(failed_at) AS run_start, max(failed_at) AS run_end,
+       count(*) AS failures, max(CASE WHEN pos = 21 THEN seq END) AS trip_seq
+FROM numbered
+GROUP BY cube, run_id
+"""
+
+#: Failures per cube and cause (DuckDB dialect).
+FAILURE_CAUSES_SQL = """
+WITH f AS (SELECT DISTINCT cube, seq, failed_at, cause FROM cube_failures)
+SELECT cube, cause, count(*) AS failures,
+       make_timestamp(min(failed_at) * 1000) AS first_at,
+       make_timestamp(max(failed_at) * 1000) AS last_at,
+       count(DISTINCT seq) AS events
+FROM f
+GROUP BY cube, cause
+"""
+
 
 def _failures(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)

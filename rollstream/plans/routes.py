@@ -13,6 +13,18 @@ from rollstream.operators.lateness import window_verdict
 from rollstream.plans.common import SALES, configure, definitions, events, split
 from rollstream.sources.tables import read_cube_versions
 
+#: Route intervals of the definition history (DuckDB dialect).
+ROUTE_INTERVALS_SQL = """
+WITH v AS (
+  SELECT version, cube, action, definition, changed_at AS from_ts,
+         lead(changed_at) OVER (PARTITION BY cube ORDER BY version) AS to_ts
+  FROM cube_versions
+)
+SELECT version, unnest(json_keys(definition, '$.sources')) AS cl, cube, from_ts, to_ts
+FROM v
+WHERE action = 'put'
+"""
+
 
 def _versions(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)

@@ -9,6 +9,14 @@ from rollstream.functions import time as TB
 from rollstream.operators.decode import decode
 from rollstream.plans.common import messages, split
 
+#: Redelivered messages (DuckDB dialect).
+REDELIVERIES_SQL = """
+SELECT seq, count(*) AS copies, min(arrival_ts) AS first_arrival
+FROM messages
+GROUP BY seq
+HAVING count(*) > 1
+"""
+
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each message once: its body as text and the JSON type it holds."""
