@@ -51,9 +51,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan has fewer splits than the
+    cluster has cores.
+
+    A queue landed as a few large row groups cannot be split by the reader,
+    and decoding it would then run on a handful of cores.  Large inputs come
+    as many files and splits and pass through untouched, so no shuffle is
+    added where the scan is already parallel.  Hashing on ``key`` keeps the
+    copies of a redelivered message in one partition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The queue as landed: ``seq, arrival_ts, body``; redelivered copies included."""
-    return spark.read.schema(MESSAGES_SCHEMA).parquet(table_path(folder, "messages"))
+    return spread(spark.read.schema(MESSAGES_SCHEMA).parquet(table_path(folder, "messages")), "seq")
 
 
 def read_cube_versions(spark: SparkSession, folder: str) -> DataFrame:
