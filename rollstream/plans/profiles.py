@@ -9,6 +9,7 @@ from rollstream.functions import json as J
 from rollstream.functions import time as TB
 from rollstream.operators.quantiles import nearest_rank
 from rollstream.plans.common import events, split
+from rollstream.session import materialize
 
 
 def _with_account(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +32,11 @@ def class_volume_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def hot_accounts_topk(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` accounts sending the most valid events, with their share."""
     ev = _with_account(spark, folder).select("seq", "empId").distinct()
-    total = ev.select(F.count(F.lit(1))).scalar()
-    counts = ev.where(F.col("empId").isNotNull()).groupBy("empId").agg(F.count(F.lit(1)).alias("events"))
+    # One row per account (NULL included), written once: both the total and
+    # the top k read it, so the queue is parsed a single time.
+    per_account = materialize(ev.groupBy("empId").agg(F.count(F.lit(1)).alias("events")))
+    total = per_account.select(F.sum("events")).scalar()
+    counts = per_account.where(F.col("empId").isNotNull())
     top = counts.orderBy(F.col("events").desc(), F.col("empId").asc()).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("empId").asc())).cast("int")
@@ -52,7 +56,9 @@ def event_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per class: how far event time trails arrival, with exact nearest-rank
     p50 and p99, the largest lag and the shares of late and early events."""
     v = split(spark, folder).where("valid").select("seq", "cl", "ts", "arrival_ts").distinct()
-    lag = v.select("cl", (F.unix_millis("arrival_ts") - F.col("ts")).alias("lag_ms"))
+    # The narrow (cl, lag) table is written once and read by every pass of
+    # the percentile selection, instead of parsing the queue for each pass.
+    lag = materialize(v.select("cl", (F.unix_millis("arrival_ts") - F.col("ts")).alias("lag_ms")))
     stats = lag.groupBy("cl").agg(
         F.count(F.lit(1)).alias("events"),
         F.max("lag_ms").alias("max_ms"),
