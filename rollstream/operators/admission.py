@@ -20,8 +20,12 @@ steps and one tiny sequential one:
    chunk and each open day it could be entered with (one per distinct
    ``day - 1`` in the chunk; any other open day passes through unchanged)
    the rolls inside the chunk are computed in pandas;
-2. the small table ``(chunk, open day in) -> (open day out, rolls)`` is chained
-   in chunk order, starting from the first event's day or a carried state.
+2. consecutive chunks are gathered into groups, and each group's chunk
+   tables are composed in parallel into one table per group (a transfer
+   function over the open days any of its chunks can take in);
+3. the small table ``(group, open day in) -> (open day out, rolls)`` is
+   chained in group order, starting from the first event's day or a carried
+   state.
 
 The state ``(open day, has rolled)`` after the last event is returned as well,
 so a stream can carry it from one micro-batch to the next.
@@ -46,6 +50,9 @@ from rollstream.operators.routing import checked_broadcast
 #: task's memory (16 bytes each).
 CHUNK_EVENTS = 1 << 21
 
+#: Consecutive chunks composed in one task before the final chain.
+GROUP_CHUNKS = 1024
+
 LABELS = ("current", "previous", "too_old", "too_young")
 
 _TRANSFER_SCHEMA = T.StructType(
@@ -96,25 +103,52 @@ def _chunk_transfer(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in _TRANSFER_SCHEMA.fields])
 
 
+def _transfer_table(pdf: pd.DataFrame) -> tuple[dict, list[int]]:
+    """Transfer rows keyed by ``(chunk, p_in)``, and the chunks in order."""
+    table = {(int(c), int(p)): (int(o), d, s) for c, p, o, d, s in zip(
+        pdf["chunk"], pdf["p_in"], pdf["p_out"], pdf["roll_days"], pdf["roll_seqs"])}
+    return table, sorted({int(c) for c in pdf["chunk"]})
+
+
+def _walk(table: dict, chunks: list[int], p: int) -> tuple[int, list[int], list[int]]:
+    """Open day after ``chunks`` entered with ``p``, and the rolls on the way.
+    A chunk with no row for the open day leaves it unchanged."""
+    rolls_d, rolls_s = [], []
+    for c in chunks:
+        hit = table.get((c, p))
+        if hit is None:
+            continue
+        p, ds, ss = hit
+        rolls_d.extend(int(x) for x in ds)
+        rolls_s.extend(int(x) for x in ss)
+    return p, rolls_d, rolls_s
+
+
+def _group_transfer(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Compose the chunk tables of one group of consecutive chunks.
+
+    Entered with an open day that no chunk of the group lists, the group
+    passes it through unchanged, so the group's table needs a row only for
+    the open days its chunks list."""
+    table, chunks = _transfer_table(pdf)
+    first = pdf.loc[pdf["first_seq"].idxmin()]
+    group = int(pdf["group"].iloc[0])
+    rows = []
+    for p_in in sorted({int(p) for p in pdf["p_in"]}):
+        p_out, ds, ss = _walk(table, chunks, p_in)
+        rows.append((group, int(first["first_seq"]), int(first["first_day"]), p_in, p_out, ds, ss))
+    return pd.DataFrame(rows, columns=[f.name for f in _TRANSFER_SCHEMA.fields])
+
+
 def _chain(initial: tuple[int, bool] | None):
     def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop(columns=["_all"]).sort_values(["chunk", "p_in"], kind="stable")
         if initial is None:
             first = pdf.loc[pdf["first_seq"].idxmin()]
             p_init, rolled_init = int(first["first_day"]), False
         else:
             p_init, rolled_init = int(initial[0]), bool(initial[1])
-        table = {(int(c), int(p)): (int(o), d, s) for c, p, o, d, s in zip(
-            pdf["chunk"], pdf["p_in"], pdf["p_out"], pdf["roll_days"], pdf["roll_seqs"])}
-        p = p_init
-        rolls_d, rolls_s = [], []
-        for c in pdf["chunk"].drop_duplicates():
-            hit = table.get((int(c), p))
-            if hit is None:
-                continue
-            p, ds, ss = hit
-            rolls_d.extend(int(x) for x in ds)
-            rolls_s.extend(int(x) for x in ss)
+        table, chunks = _transfer_table(pdf)
+        p, rolls_d, rolls_s = _walk(table, chunks, p_init)
         rolled = rolled_init or p > p_init
         if not rolls_d:
             return pd.DataFrame(
@@ -135,20 +169,27 @@ def _chain(initial: tuple[int, bool] | None):
 
 
 def roll_points(
-    events: DataFrame, chunk_width: int, initial: tuple[int, bool] | None = None
+    events: DataFrame,
+    chunk_width: int,
+    initial: tuple[int, bool] | None = None,
+    group_chunks: int = GROUP_CHUNKS,
 ) -> DataFrame:
     """Roll points of ``events`` (``seq`` unique, ``day`` INT days since epoch).
 
-    ``chunk_width`` is the ``seq`` span of a chunk.  Returns one row per roll
+    ``chunk_width`` is the ``seq`` span of a chunk and ``group_chunks`` the
+    number of consecutive chunks composed together.  Returns one row per roll
     (``roll_day, roll_seq``) plus the initial and final state on every row;
     a single row with NULL roll columns when nothing rolls.  Empty input gives
     no row.
     """
     chunked = events.select(F.floor(F.col("seq") / F.lit(chunk_width)).cast("long").alias("chunk"), "seq", "day")
     transfer = chunked.groupBy("chunk").applyInPandas(_chunk_transfer, _TRANSFER_SCHEMA)
-    # The transfer table has a few rows per chunk of about a million events;
-    # chaining it is one small sequential task.
-    single = transfer.withColumn("_all", F.lit(True))
+    # A few rows per chunk; groups of consecutive chunks compose in parallel.
+    grouped = transfer.withColumn("group", F.floor(F.col("chunk") / F.lit(group_chunks)).cast("long"))
+    per_group = grouped.groupBy("group").applyInPandas(_group_transfer, _TRANSFER_SCHEMA)
+    # A few rows per group of about two billion events: the final chain is one
+    # small sequential task.
+    single = per_group.withColumn("_all", F.lit(True))
     return single.groupBy("_all").applyInPandas(_chain(initial), _ROLL_SCHEMA)
 
 
@@ -175,12 +216,15 @@ class AdmissionState:
 
 
 def admission_state(
-    events: DataFrame, chunk_width: int, initial: tuple[int, bool] | None = None
+    events: DataFrame,
+    chunk_width: int,
+    initial: tuple[int, bool] | None = None,
+    group_chunks: int = GROUP_CHUNKS,
 ) -> AdmissionState | None:
     """Roll points of ``events`` (``seq`` unique, ``day`` INT), brought to the
     driver: at most one row per day of the open-day range.  None when there
     are no events."""
-    rows = roll_points(events, chunk_width, initial).collect()
+    rows = roll_points(events, chunk_width, initial, group_chunks).collect()
     if not rows:
         if initial is None:
             return None
@@ -235,10 +279,13 @@ def label(events: DataFrame, state: AdmissionState) -> DataFrame:
 
 
 def admit(
-    events: DataFrame, chunk_width: int, initial: tuple[int, bool] | None = None
+    events: DataFrame,
+    chunk_width: int,
+    initial: tuple[int, bool] | None = None,
+    group_chunks: int = GROUP_CHUNKS,
 ) -> tuple[DataFrame, AdmissionState | None]:
     """Label ``events`` (``seq`` unique, ``day``) and return the final state."""
-    state = admission_state(events.select("seq", "day"), chunk_width, initial)
+    state = admission_state(events.select("seq", "day"), chunk_width, initial, group_chunks)
     if state is None:
         return events.withColumn("label", F.lit(None).cast("string")).limit(0), None
     return label(events, state), state
