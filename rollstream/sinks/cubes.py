@@ -24,18 +24,27 @@ def with_segment(cube_rows: DataFrame, spec: CubeSpec) -> DataFrame:
     return cube_rows.withColumn("segment", F.date_format(F.timestamp_millis(seg), "yyyy-MM-dd'T'HH:mm"))
 
 
-def write_segments(cube_rows: DataFrame, root: str, spec: CubeSpec, batch_id: int = 0) -> None:
-    """Write cube rows, replacing the ``(segment, batch_id)`` partitions they hold.
-
-    Rows of a segment are spread over ``spec.tuning.partitions`` files by a
-    hash of the dimensions, so a shard holds whole groups.
+def _by_shard(rows: DataFrame, spec: CubeSpec) -> DataFrame:
+    """Cluster rows so that each ``(segment, shard)`` is written by one task.
+
+    Rows of a segment are spread over ``spec.tuning.partitions`` shards by a
+    hash of the dimensions, so a shard holds whole groups.  The number of
+    write tasks is the session's shuffle partitions, given explicitly: left
+    to adaptive execution, a small batch spanning many segments is merged
+    into one task that writes every segment file in turn.
     """
-    rows = with_segment(cube_rows, spec).withColumn("batch_id", F.lit(batch_id).cast("long"))
     n = max(1, spec.tuning.partitions)
     dims = [F.col(f"`{d}`") for d in spec.dimensions]
     shard = F.pmod(F.hash(*dims), F.lit(n)) if dims else F.lit(0)
-    rows = rows.repartition("segment", shard)
-    overwrite_partitions(rows, cube_path(root, spec), ["segment", "batch_id"])
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "segment", shard)
+
+
+def write_segments(cube_rows: DataFrame, root: str, spec: CubeSpec, batch_id: int = 0) -> None:
+    """Write cube rows, replacing the ``(segment, batch_id)`` partitions they
+    hold, one file per segment shard."""
+    rows = with_segment(cube_rows, spec).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    overwrite_partitions(_by_shard(rows, spec), cube_path(root, spec), ["segment", "batch_id"])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,10 +71,7 @@ def replace_segments(cube_rows: DataFrame, root: str, spec: CubeSpec, segments:
     staging = f"{path}/_staging/{run}"
     rows = with_segment(cube_rows, spec).withColumn("batch_id", F.lit(-1).cast("long"))
     rows = rows.where(F.col("segment").isin(*segments))
-    n = max(1, spec.tuning.partitions)
-    dims = [F.col(f"`{d}`") for d in spec.dimensions]
-    shard = F.pmod(F.hash(*dims), F.lit(n)) if dims else F.lit(0)
-    rows.repartition("segment", shard).write.mode("errorifexists").option("compression", "zstd").partitionBy(
+    _by_shard(rows, spec).write.mode("errorifexists").option("compression", "zstd").partitionBy(
         "segment", "batch_id"
     ).parquet(staging)
     fs, Path = _fs(spark, path)
