@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollstream.llm.byte_pairs import encode_texts, token_digests
 from rollstream.llm.dialogues import rotate_perspectives
 from rollstream.llm.frames import read_table
 from rollstream.llm.line_dedup import remove_boilerplate_lines
+from rollstream.llm.main_text import extract_main_text
 from rollstream.llm.packing import pack_documents
 from rollstream.llm.prefix_forest import nearest
+from rollstream.llm.quality import train_quality
+from rollstream.llm.toxicity import train_toxicity
+from rollstream.llm.weighted_minhash import near_duplicates
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +41,35 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as a training sample from each participant's view."""
     return rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to keep."""
+    docs = read_table(spark, folder, "documents")
+    model = train_quality(docs, read_table(spark, folder, "labels"))
+    scored = model.score(docs.select("doc_id", "text", "lang"))
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones.
+
+    The documents whose CRC-32 of the id is divisible by five are held out of training.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    groups = near_duplicates(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "group_id", "group_size")

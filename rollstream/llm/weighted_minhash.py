@@ -271,3 +271,13 @@ def near_duplicates(
     return grouped.join(groups, "component").select(
         "node", F.col("doc").alias(doc_id), F.col("first.doc").alias("group_id"), F.col("first.node").alias("group_node"), "group_size"
     )
+
+
+def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each group of ``near_duplicates``: that of the
+    smallest id.  Repeated rows (equal id and text) count as one."""
+    groups = near_duplicates(docs, doc_id, text, similarity)
+    first = groups.select(F.col("group_node").alias("kept_node"), F.col("group_id").alias("kept_id")).distinct()
+    node = F.unhex(F.md5(F.coalesce(docs[f"`{text}`"], F.lit("")).cast("binary")))
+    kept = docs.select("*", node.alias("kept_node")).join(first, ["kept_node"]).where(F.col(f"`{doc_id}`").eqNullSafe(F.col("kept_id")))
+    return kept.dropDuplicates(["kept_node", "kept_id"]).select(*[f"`{c}`" for c in docs.columns])
