@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Runtime SQL settings every job of the library needs.  A repeated JSON key
 #: keeps its last value instead of failing the parse, and all calendar work is
-#: done in UTC.
+#: done in UTC.  Python tasks get rows in small batches, since a row can hold a
+#: whole text or file.
 RUNTIME_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
 }
 
 
