@@ -41,3 +41,12 @@ def with_columns(df: DataFrame, new: dict[str, Column], keep: list[str] | None =
     taken = {name.lower() for name in new}
     old = [df[f"`{c}`"] for c in (df.columns if keep is None else keep) if c.lower() not in taken]
     return df.select(*old, *[col.alias(name) for name, col in new.items()])
+
+
+def words_of(text: Column) -> Column:
+    """The runs of letters and digits of a text; one empty word may stand at either end.
+
+    Replacing first and splitting at single spaces is several times faster than splitting
+    at the pattern.
+    """
+    return F.split(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), " ")

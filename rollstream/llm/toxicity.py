@@ -11,7 +11,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollstream.llm.frames import let, stored
+from rollstream.llm.frames import let, stored, words_of
 from rollstream.llm.labelled import TRAINING_ROWS, labelled_sample, positive
 
 #: Common insults, where the labelled rows are too few to show them.
@@ -27,11 +27,6 @@ LEAST_TEXTS = 4
 FEATURES = ["lexicon_hits", "lexicon_density", "insult_density", "distinct_hits", "near_reader", "reader_density", "capitals", "shouting", "marks", "obfuscation", "length"]
 
 
-def _words(text: Column) -> Column:
-    """Words in upper and lower case as written, and in lower case if capitalised."""
-    return F.split(text, r"[^\p{L}\p{N}]+")
-
-
 def _forms(words: list[str]) -> list[str]:
     return sorted({form for w in words for form in (w, w.capitalize(), w.upper())})
 
@@ -42,7 +37,7 @@ def toxic_lexicon(texts: DataFrame) -> list[str]:
     A word counts once per text.  Its log-odds ratio between toxic and other texts, less
     two standard errors, must be above 1; the strongest ``LEXICON_WORDS`` stay.
     """
-    seen = texts.select("label", F.explode(F.array_distinct(_words(F.coalesce("text", F.lit(""))))).alias("word")).where("word <> ''")
+    seen = texts.select("label", F.explode(F.array_distinct(words_of(F.coalesce("text", F.lit(""))))).alias("word")).where("word <> ''")
     counts = seen.groupBy("word").agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good")).where(F.col("bad") >= LEAST_TEXTS)
     totals = texts.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     bad, good = (float(n or 0) + 1 for n in totals)
@@ -69,7 +64,7 @@ def with_features(docs: DataFrame, lexicon: list[str], text: str = "text") -> Da
             F.size(F.filter(words, lambda w: w.isin(reader))).alias("reader"),
         )
 
-    counts = docs.withColumn("counts", let(_words(t), counted))
+    counts = docs.withColumn("counts", let(words_of(t), counted))
     letters = F.greatest(F.length(t), F.lit(1))
     rate = lambda pattern: F.regexp_count(t, F.lit(pattern)) / letters
     words = F.col("counts.words")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollstream.llm.components import connected_components
-from rollstream.llm.frames import stored
+from rollstream.llm.frames import stored, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -27,7 +27,7 @@ BANDS = 16
 ROWS = 4
 
 #: Buckets of up to this many texts are compared pair by pair.
-SMALL_BUCKET = 8
+SMALL_BUCKET = 32
 
 #: Cells per row of the sketch of document frequencies.  Runs that are rarer than
 #: about one in CELLS share a frequency, so its size doesn't grow with the corpus.
@@ -44,8 +44,8 @@ _MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 def word_hashes(text: Column) -> Column:
     """Hashes of a text's words, without regard to punctuation; of its pieces
     between white space if it has no words."""
-    hashed = lambda pattern: F.transform(F.filter(F.split(text, pattern), lambda w: w != ""), lambda w: F.xxhash64(w))
-    return F.when(text.rlike(r"[\p{L}\p{N}]"), hashed(r"[^\p{L}\p{N}]+")).otherwise(hashed(r"\s+"))
+    hashed = lambda parts: F.transform(F.filter(parts, lambda w: w != ""), lambda w: F.hash(w))
+    return F.when(text.rlike(r"[\p{L}\p{N}]"), hashed(words_of(text))).otherwise(hashed(F.split(text, r"\s+")))
 
 
 def _shingles(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,7 +55,7 @@ def _shingles(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """
     k = SHINGLE_WORDS
     padded = [t if len(t) >= k else np.pad(t, (0, k - len(t))) for t in texts]
-    words = np.concatenate(padded).view(np.uint64)
+    words = np.concatenate(padded).astype(np.int64).view(np.uint64)
     lengths = np.array([len(t) for t in padded])
     runs = words[: len(words) - k + 1].copy()
     for j in range(1, k):
@@ -187,16 +187,12 @@ def _similar(pairs: DataFrame, words: DataFrame, cells) -> DataFrame:
 
 
 def _links(keys: DataFrame, texts: DataFrame, cells, similarity: float) -> DataFrame | None:
-    """Pairs ``a, b`` of similar texts that connect all texts which similar pairs within a
-    bucket connect, without comparing all pairs of a large bucket.
+    """Pairs ``a, b`` of similar texts, without comparing all pairs of a large bucket.
 
-    In a large bucket every text is compared with one hub only.  By the triangle
-    inequality of the Jaccard distance, a text that isn't near the hub can be near
-    only to texts about as far from the hub as itself.  Those texts go on
-    to buckets where they agree in a further band, until no such text is left.
+    There every text is compared with one hub only.  Those that aren't near the hub go on
+    to buckets where they agree in a further band, until no large bucket is left.
     """
-    far = 1 - similarity
-    rows = keys.select("node", "keys", F.posexplode("keys").alias("band", "key")).select(
+    rows = keys.select("node", F.posexplode("keys").alias("band", "key")).select(
         "node", "band", F.xxhash64("band", "key").alias("bucket")
     )
     links = None
@@ -222,9 +218,7 @@ def _links(keys: DataFrame, texts: DataFrame, cells, similarity: float) -> DataF
         links = near if links is None else links.unionByName(near)
 
         at = spokes.where("node <> hub").withColumns({"a": F.least("node", "hub"), "b": F.greatest("node", "hub")})
-        at = at.join(compared, ["a", "b"]).select("bucket", "band", "node", (1 - F.col("similarity")).alias("distance"))
-        nearest = at.where(F.col("distance") > far).groupBy("bucket").agg(F.min("distance").alias("nearest"))
-        left = at.join(nearest, "bucket").where(F.col("distance") >= F.col("nearest") - far - 1e-9)
+        left = at.join(compared, ["a", "b"]).where(F.col("similarity") < similarity).select("bucket", "band", "node")
         # Past the last band a bucket goes on as it is, without its hub.
         onward = F.when(F.col("band") < BANDS - 1, F.slice("keys", F.col("band") + 2, F.lit(BANDS))).otherwise(F.array(F.lit(0).cast("long")))
         rows = left.join(keys, "node").select("node", "bucket", "band", F.posexplode(onward).alias("further", "key")).select(
@@ -249,7 +243,7 @@ def near_duplicates(
     """
     full = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc"), F.unhex(F.md5(full.cast("binary"))).alias("node"), full.alias("text"))
-    texts = rows.select("doc", "node", word_hashes(F.col("text")).alias("words"))
+    texts = stored(rows.select("doc", "node", word_hashes(F.col("text")).alias("words")), "word-hashes")
     cells = docs.sparkSession.sparkContext.broadcast(document_frequencies(texts.select("words")))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollstream.llm.frames import let
+from rollstream.llm.frames import let, words_of
 
 #: Words per hashed run and runs per window.
 RUN_WORDS = 5
@@ -37,7 +37,7 @@ def fingerprint(text: Column, k: int = RUN_WORDS, window: int = WINDOW) -> Colum
     ``run_position`` take a number apart.
     """
     text = F.coalesce(text, F.lit(""))
-    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = F.filter(words_of(text), lambda w: w != "")
     words = let(words, lambda w: F.when(F.size(w) > 0, w).otherwise(F.array(text)))
     numbers = F.transform(
         _run_hashes(words, k),
