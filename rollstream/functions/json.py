@@ -33,8 +33,17 @@ def key_path(name: str) -> str | None:
 
 
 def parse(raw: Column) -> Column:
-    """Parse text into a variant; NULL when it is not JSON."""
-    return F.try_parse_json(raw)
+    """Parse text into a variant; NULL unless it is exactly one JSON value.
+
+    The parser stops after the first complete value.  Wrapped in an object with a
+    key behind it, a text with anything but white space after its value either
+    fails to parse, loses that key or becomes a list of several values.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"raw":['), raw, F.lit('],"end of raw":0}')))
+    one = F.try_variant_get(whole, "$['end of raw']", "int").isNotNull() & F.try_variant_get(
+        whole, "$.raw[1]", "variant"
+    ).isNull()
+    return F.when(one, F.try_variant_get(whole, "$.raw[0]", "variant"))
 
 
 def utf8_text(body: Column) -> Column:

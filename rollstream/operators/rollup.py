@@ -182,7 +182,7 @@ def partial_columns(spec: CubeSpec, a: Aggregator, mask: Column | None = None) -
 
 def partial_names(a: Aggregator) -> list[str]:
     if a.type == "filtered":
-        return partial_names(a.inner)
+        return partial_names(replace(a.inner, name=a.name))
     if a.type == "histogram":
         return [f"{a.name}__bin{i}" for i in range(len(a.breaks) + 1)]
     if a.type == "custom":

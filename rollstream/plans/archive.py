@@ -18,7 +18,7 @@ from rollstream.plans.common import SALES, messages, split
 from rollstream.session import new_run_dir
 from rollstream.sinks import overwrite_partitions
 from rollstream.sinks.archive import ARCHIVE_COLUMNS, read_archive, write_archive
-from rollstream.sinks.cubes import read_cube, replace_segments, write_segments
+from rollstream.sinks.cubes import read_cube, replace_segments, segment_name, write_segments
 from rollstream.operators.rollup import merge_rollups
 
 ARCHIVED = ("current", "previous")
@@ -184,7 +184,7 @@ def reingest_days(
 
     write_segments(cube_rollup(spark, folder), root, SALES, batch_id=0)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    segments = [d.strftime("%Y-%m-%dT00:00") for d in days]
+    segments = [segment_name(dt.datetime.combine(d, dt.time())) for d in days]
     for _ in range(2):
         archived = read_archive(spark, archive_path, first, last)
         rebuilt = rebuild_from_archive(archived)
@@ -203,7 +203,7 @@ def sink_cube_segments(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "cubes")
     write_segments(cube_rollup(spark, folder), root, SALES, batch_id=0)
     stored = read_cube(spark, root, SALES)
-    seg = F.to_timestamp(F.col("segment").cast("string"), "yyyy-MM-dd'T'HH:mm")
+    seg = F.to_timestamp(F.col("segment").cast("string"), "yyyy-MM-dd'T'HH-mm")
     return stored.groupBy(seg.alias("segment")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("count").cast("long").alias("events")
     )

@@ -60,7 +60,7 @@ def definition(spark: SparkSession, folder: str, version: int) -> CubeSpec:
     )
     if len(rows) != 1:
         raise ValueError(f"no single put with version {version}")
-    return CubeSpec.from_json(rows[0]["definition"])
+    return CubeSpec.from_json(rows[0]["definition"], f"version {version}")
 
 
 def definitions(spark: SparkSession, folder: str) -> list[tuple[int, str, CubeSpec]]:
@@ -77,4 +77,4 @@ def definitions(spark: SparkSession, folder: str) -> list[tuple[int, str, CubeSp
         .select("version", "cube", "definition")
         .collect()
     )
-    return [(r["version"], r["cube"], CubeSpec.from_json(r["definition"])) for r in rows]
+    return [(r["version"], r["cube"], CubeSpec.from_json(r["definition"], r["cube"])) for r in rows]

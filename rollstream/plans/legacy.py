@@ -85,12 +85,19 @@ def imported_events(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return good, unreadable.unionByName(bad_text)
 
 
+def _by_day(texts: DataFrame) -> DataFrame:
+    """Rows in order of day and place, a large day spread over many tasks."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["day", "path", "position"]
+    return texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def import_legacy_and_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Import both kinds of old files into a day-partitioned archive table,
     with a reject table, and read the archive back."""
     good, rejects = imported_events(spark, folder)
     root = new_run_dir(spark, "import")
-    overwrite_partitions(good.repartition("day").sortWithinPartitions("day", "path", "position"), f"{root}/archive", ["day"])
+    overwrite_partitions(_by_day(good), f"{root}/archive", ["day"])
     overwrite_partitions(rejects.withColumn("import", F.lit(0)), f"{root}/rejects", ["import"])
     back = spark.read.parquet(f"{root}/archive")
     return back.select("path", "position", "cl", "ts", "raw", "day")

@@ -64,25 +64,3 @@ def materialize(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rollstream/rdd-checkpoints")
     return df.checkpoint(eager=True)
-
-
-def ship_package(spark: SparkSession, folder: str) -> str:
-    """Zip this package into ``folder`` and add it to the session's Python files.
-
-    Executors then import ``rollstream`` for the few pandas steps (archive
-    admission, old-file import).  On a cluster the usual alternative is
-    ``spark-submit --py-files`` or installing the package on every node.
-    """
-    import os
-    import zipfile
-
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(folder, "rollstream.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(pkg):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    spark.sparkContext.addPyFile(target)
-    return target

@@ -7,6 +7,8 @@ be partial rollups from several batches; readers merge them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,15 @@ def cube_path(root: str, spec: CubeSpec) -> str:
     return f"{root.rstrip('/')}/{spec.name}"
 
 
+def segment_name(start: dt.datetime) -> str:
+    """Name of the segment that starts at ``start``.  It has no colon, which a folder
+    name would hold in escaped form."""
+    return start.strftime("%Y-%m-%dT%H-%M")
+
+
 def with_segment(cube_rows: DataFrame, spec: CubeSpec) -> DataFrame:
     seg = TB.floor_granularity_ms(F.unix_millis("bucket"), spec.tuning.segment_granularity)
-    return cube_rows.withColumn("segment", F.date_format(F.timestamp_millis(seg), "yyyy-MM-dd'T'HH:mm"))
+    return cube_rows.withColumn("segment", F.date_format(F.timestamp_millis(seg), "yyyy-MM-dd'T'HH-mm"))
 
 
 def _by_shard(rows: DataFrame, spec: CubeSpec) -> DataFrame:
@@ -53,6 +61,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
 
 
+def _rename(fs, old, new) -> None:
+    # Hadoop reports a failed rename by its result alone.
+    if not fs.rename(old, new):
+        raise OSError(f"could not rename {old} to {new}")
+
+
 def replace_segments(cube_rows: DataFrame, root: str, spec: CubeSpec, segments: list[str]) -> None:
     """Replace whole segments of a stored cube with rebuilt rows.
 
@@ -81,9 +95,9 @@ def replace_segments(cube_rows: DataFrame, root: str, spec: CubeSpec, segments:
         fresh = Path(f"{staging}/segment={seg}")
         if fs.exists(live):
             fs.mkdirs(Path(aside))
-            fs.rename(live, Path(f"{aside}/segment={seg}"))
+            _rename(fs, live, Path(f"{aside}/segment={seg}"))
         if fs.exists(fresh):
-            fs.rename(fresh, live)
+            _rename(fs, fresh, live)
 
 
 def read_cube(spark: SparkSession, root: str, spec: CubeSpec) -> DataFrame:

@@ -211,8 +211,15 @@ class CubeSpec:
     missing_as_zero: bool = True
 
     @staticmethod
-    def from_json(text: str | dict) -> "CubeSpec":
-        obj = json.loads(text) if isinstance(text, str) else text
+    def from_json(text: str | dict | None, name: str = "") -> "CubeSpec":
+        """The cube that a definition describes; one that takes no events if the
+        definition is NULL or no JSON object."""
+        try:
+            obj = json.loads(text) if isinstance(text, str) else text
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            obj = {"name": name}
         rollup = obj.get("rollup", {})
         dims = rollup.get("dimensions", [])
         if isinstance(dims, str):
@@ -229,7 +236,7 @@ class CubeSpec:
             (cl, tuple((f, c) for f, c in rules.items())) for cl, rules in obj.get("sources", {}).items()
         )
         return CubeSpec(
-            name=obj["name"],
+            name=obj.get("name", name),
             dimensions=tuple(dims),
             index_granularity=rollup.get("indexGranularity", "NONE").upper(),
             aggregators=tuple(Aggregator.from_json(a) for a in rollup.get("aggregators", [])),

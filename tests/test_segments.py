@@ -42,7 +42,7 @@ def test_segments_read_back_whole_and_sharded(spark):
     got = stored[cols].sort_values(key, na_position="first").reset_index(drop=True)
     pd.testing.assert_frame_equal(got, want, check_dtype=False)
     assert set(stored["batch_id"]) == {0}
-    hours = {b.strftime("%Y-%m-%dT%H:00") for b in want["bucket"]}
+    hours = {b.strftime("%Y-%m-%dT%H-00") for b in want["bucket"]}
     assert set(stored["segment"].astype(str)) == hours
     path = cube_path(root, spec)
     for seg in os.listdir(path):
