@@ -116,6 +116,5 @@ def remove_boilerplate_lines(
     others = [docs[f"`{c}`"] for c in docs.columns if c.lower() not in (text.lower(), "removed_lines")]
     # In the order of the input, so the result can take its place.
     at = [c.lower() for c in docs.columns if c.lower() != "removed_lines"].index(text.lower())
-    result = joined.select(*others[:at], clean.alias(text), *others[at:], F.size(lines).alias("lines_before"), F.size(kept).alias("lines_after"))
-    removed = F.when(F.col("lines_before") >= 0, F.col("lines_before") - F.col("lines_after")).otherwise(0)
-    return result.select(*[f"`{c}`" for c in result.columns[:-2]], removed.alias("removed_lines"))
+    removed = F.when(held["held_lines"].isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+    return joined.select(*others[:at], clean.alias(text), *others[at:], removed.alias("removed_lines"))
