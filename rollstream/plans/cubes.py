@@ -13,6 +13,23 @@ from rollstream.plans.common import SALES, definition, events, messages
 from rollstream.spec import Aggregator, CubeSpec, custom_aggregator
 
 
+#: Page traffic per hour.  A click counts for the page it leads to, if it names one.
+TRAFFIC = CubeSpec.from_json(
+    {
+        "name": "traffic",
+        "rollup": {
+            "dimensions": ["page"],
+            "indexGranularity": "HOUR",
+            "aggregators": [
+                {"type": "count", "name": "count"},
+                {"type": "hyperUnique", "fieldName": "empId", "name": "visitors"},
+            ],
+        },
+        "sources": {"view": {"page": "page", "empId": "empId"}, "click": {"page": "page", "target": "page"}},
+    }
+)
+
+
 def _purchases_by_day(aggregators: list[dict], dims=("depId",)) -> CubeSpec:
     return CubeSpec.from_json(
         {
@@ -119,10 +136,9 @@ def agg_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_hyper_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """Traffic cube (later definition): events and approximate distinct
-    visitors per page and hour, from a mergeable sketch."""
-    spec = definition(spark, folder, 10)
-    return rollup(map_fields(events(spark, folder), spec), spec)
+    """Traffic cube: events and approximate distinct visitors per page and hour, from a
+    mergeable sketch."""
+    return rollup(map_fields(events(spark, folder), TRAFFIC), TRAFFIC)
 
 
 def merge_rollups_by_day(spark: SparkSession, folder: str) -> DataFrame:
