@@ -42,10 +42,10 @@ _MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of a text's words, without regard to punctuation; of its pieces
-    between white space if it has no words."""
+    """Hashes of a text's words, without regard to case and punctuation; of its
+    pieces between white space if it has no words."""
     hashed = lambda parts: F.transform(F.filter(parts, lambda w: w != ""), lambda w: F.hash(w))
-    return F.when(text.rlike(r"[\p{L}\p{N}]"), hashed(words_of(text))).otherwise(hashed(F.split(text, r"\s+")))
+    return F.when(text.rlike(r"[\p{L}\p{N}]"), hashed(words_of(F.lower(text)))).otherwise(hashed(F.split(text, r"\s+")))
 
 
 def _shingles(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
