@@ -9,15 +9,17 @@ draws are banded; documents that agree in a band are compared by their real simi
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollstream.llm.components import connected_components
-from rollstream.llm.frames import stored, words_of
+from rollstream.llm.frames import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -37,15 +39,44 @@ CELLS = 1 << 16
 #: small, so that a text's edits don't outweigh what thousands of copies share.
 IDF_SPREAD = 0.25
 
+#: Runs that are drawn from at a time, so that the numbers stay in the processor's cache.
+SEGMENT = 8192
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def word_hashes(text: Column) -> Column:
-    """Hashes of a text's words, without regard to case and punctuation; of its
-    pieces between white space if it has no words."""
-    hashed = lambda parts: F.transform(F.filter(parts, lambda w: w != ""), lambda w: F.hash(w))
-    return F.when(text.rlike(r"[\p{L}\p{N}]"), hashed(words_of(F.lower(text)))).otherwise(hashed(F.split(text, r"\s+")))
+@lru_cache(maxsize=1)
+def _in_words() -> np.ndarray:
+    """Whether each code point is a letter or a digit."""
+    return np.array([unicodedata.category(chr(c))[0] in "LN" for c in range(0x110000)])
+
+
+@lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of an odd number modulo 2^64, and their inverses."""
+    of = lambda base: np.multiply.accumulate(np.append(np.uint64(1), np.full(size - 1, base, dtype=np.uint64)))
+    return of(_MIX), of(np.uint64(pow(int(_MIX), -1, 1 << 64)))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """32-bit hashes of a text's words, without regard to case and punctuation; of its
+    pieces between white space if it has no words.
+
+    A word's hash is a polynomial of its code points.  All are summed with powers that
+    run through the text, and each sum is divided by the power at its word's start.
+    """
+    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    inside = _in_words()[codes]
+    if not inside.any():
+        inside = np.array([not c.isspace() for c in text.lower()], dtype=bool)
+    starts = np.flatnonzero(inside & ~np.append(False, inside[:-1])) if len(codes) else []
+    if not len(starts):
+        return np.empty(0, dtype=np.uint32)
+    powers, inverses = _powers(1 << max(12, len(codes).bit_length()))
+    hashed = np.add.reduceat(codes * inside * powers[: len(codes)], starts) * inverses[starts]
+    hashed ^= hashed >> np.uint64(32)
+    return (hashed * _MIX_2 >> np.uint64(32)).astype(np.uint32)
 
 
 def _shingles(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,7 +86,7 @@ def _shingles(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """
     k = SHINGLE_WORDS
     padded = [t if len(t) >= k else np.pad(t, (0, k - len(t))) for t in texts]
-    words = np.concatenate(padded).astype(np.int64).view(np.uint64)
+    words = np.concatenate(padded).astype(np.uint64)
     lengths = np.array([len(t) for t in padded])
     runs = words[: len(words) - k + 1].copy()
     for j in range(1, k):
@@ -78,7 +109,7 @@ def _cells(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (ids & low).astype(np.int64), ((ids >> np.uint64(20)) & low).astype(np.int64) + CELLS
 
 
-def _some(texts: list[np.ndarray], most: int = 150_000) -> Iterator[tuple[int, int]]:
+def _some(texts: list[np.ndarray], most: int = 20_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about ``most`` words together."""
     low = size = 0
     for i, text in enumerate(texts):
@@ -90,14 +121,14 @@ def _some(texts: list[np.ndarray], most: int = 150_000) -> Iterator[tuple[int, i
         yield low, len(texts)
 
 
-def document_frequencies(words: DataFrame) -> np.ndarray:
-    """Count-min sketch, with two rows, of the share of texts (column ``words``) that hold a run."""
+def document_frequencies(texts: DataFrame) -> np.ndarray:
+    """Count-min sketch, with two rows, of the share of texts (column ``text``) that hold a run."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells = np.zeros(2 * CELLS + 1, dtype=np.int64)  # the last one counts texts
         for batch in batches:
-            texts = list(batch["words"])
-            for low, high in _some(texts):
+            texts = [word_hashes(t) for t in batch["text"]]
+            for low, high in _some(texts, 200_000):
                 ids, _, _ = _shingles(texts[low:high])
                 for at in _cells(ids):
                     cells += np.bincount(at, minlength=len(cells))
@@ -105,7 +136,7 @@ def document_frequencies(words: DataFrame) -> np.ndarray:
         full = np.flatnonzero(cells)
         yield pd.DataFrame({"cell": full, "n": cells[full]})
 
-    rows = words.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("text").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     cells = np.zeros(2 * CELLS + 1)
     cells[rows["cell"].to_numpy(dtype=int)] = rows["n"].to_numpy()
     return cells
@@ -119,6 +150,14 @@ def run_weights(cells: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.nd
     return counts * (1 + IDF_SPREAD * np.log(texts / seen) / math.log(texts))
 
 
+@lru_cache(maxsize=1)
+def _gamma_values() -> tuple[np.ndarray, np.ndarray]:
+    """Values of Gamma(2, 1) at 65,536 even steps of its distribution, and their logarithms."""
+    x = np.concatenate((np.linspace(0, 1, 100_000), np.linspace(1, 30, 100_000)[1:]))
+    values = np.interp((np.arange(65536) + 0.5) / 65536, 1 - (1 + x) * np.exp(-x), x)
+    return values.astype(np.float32), np.log(values).astype(np.float32)
+
+
 def weighted_draws(ids: np.ndarray, weights: np.ndarray, starts: np.ndarray, draws: int) -> np.ndarray:
     """One 32-bit draw per row and text: ``draws`` x number of texts.
 
@@ -127,22 +166,32 @@ def weighted_draws(ids: np.ndarray, weights: np.ndarray, starts: np.ndarray, dra
     drawn, together with its t.
     """
     log_w = np.log(weights).astype(np.float32)
-    out = np.empty((draws, len(starts)), dtype=np.uint64)
-    seeds = np.arange(1, draws + 1, dtype=np.uint64) * _MIX_2
-    for d in range(draws):
-        x = (ids + seeds[d]) * _MIX
-        x ^= x >> np.uint64(32)
-        x *= _MIX_2
-        x ^= x >> np.uint64(29)
-        u = (x.view(np.uint16).reshape(-1, 4).T.astype(np.float32) + 0.5) / 65536
-        b = ((x * _MIX) >> np.uint64(40)).astype(np.float32) / (1 << 24)
-        r = -np.log(u[0] * u[1])
-        t = np.floor(log_w / r + b)
-        rank = np.log(-np.log(u[2] * u[3])) - r * (t - b + 1)
-        bits = rank.astype(np.float32).view(np.uint32)
-        bits = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))  # in the order of the numbers
-        drawn = (ids * _MIX_2 + t.astype(np.int64).view(np.uint64) * _MIX) >> np.uint64(32)
-        out[d] = np.minimum.reduceat((bits.astype(np.uint64) << np.uint64(32)) | drawn, starts)
+    out = np.full((draws, len(starts)), np.iinfo(np.uint64).max, dtype=np.uint64)
+    seeds = np.arange(1, draws + 1, dtype=np.uint64) * _MIX_2 * _MIX
+    gamma, log_gamma = _gamma_values()
+    places = np.arange(SEGMENT, dtype=np.uint64)
+    for low in range(0, len(ids), SEGMENT):
+        part, log_part = ids[low : low + SEGMENT], log_w[low : low + SEGMENT]
+        first, last = np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, low + len(part))
+        cuts = np.maximum(starts[first:last] - low, 0)
+        mixed = part * _MIX
+        for d in range(draws):
+            x = mixed + seeds[d]
+            x ^= x >> np.uint64(32)
+            x *= _MIX_2
+            x ^= x >> np.uint64(29)
+            parts = x.view(np.uint16)
+            r = gamma.take(parts[::4], mode="wrap")
+            b = parts[2::4].astype(np.float32) * np.float32(1 / 65536)
+            t = np.floor(log_part / r + b)
+            rank = log_gamma.take(parts[1::4], mode="wrap") - r * (t - b + np.float32(1))
+            bits = rank.view(np.int32)
+            bits = (bits ^ ((bits >> 31) | np.int32(-(1 << 31)))).view(np.uint32)  # in the order of the numbers
+            least = np.minimum.reduceat((bits.astype(np.uint64) << np.uint64(32)) | places[: len(part)], cuts)
+            at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            drawn = (part[at] * _MIX_2 + t[at].astype(np.int64).view(np.uint64) * _MIX) >> np.uint64(32)
+            least = (least >> np.uint64(32) << np.uint64(32)) | drawn
+            np.minimum(out[d, first:last], least, out=out[d, first:last])
     return out & np.uint64(0xFFFFFFFF)
 
 
@@ -178,7 +227,8 @@ def _similar(pairs: DataFrame, words: DataFrame, cells) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield rows[["a", "b"]].assign(similarity=weighted_jaccard(list(rows["of_a"]), list(rows["of_b"]), cells.value))
+            of_a, of_b = ([np.frombuffer(w, dtype=np.uint32) for w in rows[side]] for side in ("of_a", "of_b"))
+            yield rows[["a", "b"]].assign(similarity=weighted_jaccard(of_a, of_b, cells.value))
 
     sides = pairs.join(words.select(F.col("node").alias("a"), F.col("words").alias("of_a")), "a").join(
         words.select(F.col("node").alias("b"), F.col("words").alias("of_b")), "b"
@@ -186,11 +236,22 @@ def _similar(pairs: DataFrame, words: DataFrame, cells) -> DataFrame:
     return sides.select("a", "b", "of_a", "of_b").mapInPandas(compare, "a binary, b binary, similarity double")
 
 
+def _words(texts: DataFrame) -> DataFrame:
+    """``node, words`` of each different text, the word hashes as one binary."""
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows[["node"]].assign(words=[word_hashes(t).tobytes() for t in rows["text"]])
+
+    return texts.select("node", "text").mapInPandas(hashed, "node binary, words binary").dropDuplicates(["node"])
+
+
 def _links(keys: DataFrame, texts: DataFrame, cells, similarity: float) -> DataFrame | None:
     """Pairs ``a, b`` of similar texts, without comparing all pairs of a large bucket.
 
-    There every text is compared with one hub only.  Those that aren't near the hub go on
-    to buckets where they agree in a further band, until no large bucket is left.
+    There every text is compared with one hub.  Those that aren't near it are compared with
+    one text that is, another in each bucket, and go on to buckets where they agree in a
+    further band, until no large bucket is left.
     """
     rows = keys.select("node", F.posexplode("keys").alias("band", "key")).select(
         "node", "band", F.xxhash64("band", "key").alias("bucket")
@@ -203,7 +264,7 @@ def _links(keys: DataFrame, texts: DataFrame, cells, similarity: float) -> DataF
             return links
         if links is None:  # the texts that can have a link at all
             met = texts.join(rows.select("node").distinct(), "node", "left_semi")
-            words = stored(met.dropDuplicates(["node"]), "bucket-texts")
+            words = stored(_words(met), "bucket-texts")
         small, large = rows.where(F.col("n") <= SMALL_BUCKET), rows.where(F.col("n") > SMALL_BUCKET)
         few = small.select("bucket", F.col("node").alias("a")).join(small.select("bucket", F.col("node").alias("b")), "bucket").where("a < b")
         # The hub is the text with most company in all bands: the likely original.
@@ -218,7 +279,12 @@ def _links(keys: DataFrame, texts: DataFrame, cells, similarity: float) -> DataF
         links = near if links is None else links.unionByName(near)
 
         at = spokes.where("node <> hub").withColumns({"a": F.least("node", "hub"), "b": F.greatest("node", "hub")})
-        left = at.join(compared, ["a", "b"]).where(F.col("similarity") < similarity).select("bucket", "band", "node")
+        judged = stored(at.join(compared, ["a", "b"]).select("bucket", "band", "node", (F.col("similarity") >= similarity).alias("near")), "judged")
+        left = judged.where("NOT near").select("bucket", "band", "node")
+        others = judged.where("near").groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "node"), "node"))["node"].alias("other"))
+        second = left.join(others, "bucket").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+        compared = stored(_similar(second.distinct().join(compared, ["a", "b"], "left_anti"), words, cells), "similarities")
+        links = links.unionByName(compared.where(F.col("similarity") >= similarity).select("a", "b"))
         # Past the last band a bucket goes on as it is, without its hub.
         onward = F.when(F.col("band") < BANDS - 1, F.slice("keys", F.col("band") + 2, F.lit(BANDS))).otherwise(F.array(F.lit(0).cast("long")))
         rows = left.join(keys, "node").select("node", "bucket", "band", F.posexplode(onward).alias("further", "key")).select(
@@ -243,19 +309,18 @@ def near_duplicates(
     """
     full = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc"), F.unhex(F.md5(full.cast("binary"))).alias("node"), full.alias("text"))
-    texts = stored(rows.select("doc", "node", word_hashes(F.col("text")).alias("words")), "word-hashes")
-    cells = docs.sparkSession.sparkContext.broadcast(document_frequencies(texts.select("words")))
+    cells = docs.sparkSession.sparkContext.broadcast(document_frequencies(rows))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = list(batch["words"])
+            words = [word_hashes(t) for t in batch["text"]]
             keys = band_keys(words, cells.value) if words else []
             yield pd.DataFrame({"doc": batch["doc"], "node": batch["node"], "keys": [k if len(w) else None for k, w in zip(keys, words)]})
 
     id_type = rows.schema["doc"].dataType.simpleString()
-    signed = stored(texts.mapInPandas(sign, f"doc {id_type}, node binary, keys array<long>"), "signatures")
+    signed = stored(rows.mapInPandas(sign, f"doc {id_type}, node binary, keys array<long>"), "signatures")
     nodes = signed.where("keys IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"))
-    links = _links(nodes, texts.select("node", "words"), cells, similarity)
+    links = _links(nodes, rows.select("node", "text"), cells, similarity)
     if links is None:
         grouped = signed.select("doc", "node", F.col("node").alias("component"))
     else:
