@@ -285,11 +285,11 @@ def _links(keys: DataFrame, texts: DataFrame, cells, similarity: float) -> DataF
         second = left.join(others, "bucket").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         compared = stored(_similar(second.distinct().join(compared, ["a", "b"], "left_anti"), words, cells), "similarities")
         links = links.unionByName(compared.where(F.col("similarity") >= similarity).select("a", "b"))
-        # Past the last band a bucket goes on as it is, without its hub.
-        onward = F.when(F.col("band") < BANDS - 1, F.slice("keys", F.col("band") + 2, F.lit(BANDS))).otherwise(F.array(F.lit(0).cast("long")))
+        # Two texts that agree in several bands meet again here; past the last band nobody does.
+        onward = F.slice("keys", F.col("band") + 2, F.lit(BANDS))
         rows = left.join(keys, "node").select("node", "bucket", "band", F.posexplode(onward).alias("further", "key")).select(
             "node",
-            F.least(F.col("band") + 1 + F.col("further"), F.lit(BANDS - 1)).alias("band"),
+            (F.col("band") + 1 + F.col("further")).alias("band"),
             F.xxhash64("bucket", "further", "key").alias("bucket"),
         )
 
