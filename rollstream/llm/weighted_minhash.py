@@ -251,7 +251,8 @@ def _links(keys: DataFrame, texts: DataFrame, cells, similarity: float) -> DataF
 
     There every text is compared with one hub.  Those that aren't near it are compared with
     one text that is, another in each bucket, and go on to buckets where they agree in a
-    further band, until no large bucket is left.
+    further band, until no large bucket or no further band is left.  So a link can be missed
+    in a large bucket if its two texts agree in few bands and near no common text.
     """
     rows = keys.select("node", F.posexplode("keys").alias("band", "key")).select(
         "node", "band", F.xxhash64("band", "key").alias("bucket")
