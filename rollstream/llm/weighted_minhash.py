@@ -31,6 +31,9 @@ ROWS = 4
 #: Buckets of up to this many texts are compared pair by pair.
 SMALL_BUCKET = 32
 
+#: Texts of a large bucket that one task compares with as many others.
+BLOCK = 512
+
 #: Cells per row of the sketch of document frequencies.  Runs that are rarer than
 #: about one in CELLS share a frequency, so its size doesn't grow with the corpus.
 CELLS = 1 << 16
@@ -246,53 +249,106 @@ def _words(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInPandas(hashed, "node binary, words binary").dropDuplicates(["node"])
 
 
+def _joined(texts: list[np.ndarray], cells: np.ndarray, similarity: float) -> np.ndarray:
+    """For each text the place of the first one that similar pairs connect it with.
+
+    All pairs are compared.  A run that stands n times in a text counts as n runs, so what
+    two texts share is the weight of the runs both have.  Rare runs add to their few pairs one by
+    one, the others to all pairs by a product of matrices.
+    """
+    n = len(texts)
+    keys, owners, weights = [], [], []
+    for low in range(0, n, 4096):
+        ids, counts, starts = _shingles(texts[low : low + 4096])
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        keys.append(np.repeat(ids, counts) ^ (nth.astype(np.uint64) * _MIX))
+        owners.append(np.repeat(np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(ids)))), counts) + low)
+        weights.append(np.repeat(run_weights(cells, ids, np.ones(len(ids))), counts))
+    key, owner, weight = (np.concatenate(x) for x in (keys, owners, weights))
+    total = np.bincount(owner, weight, n)
+    order = np.argsort(key, kind="stable")
+    key, owner, weight = key[order], owner[order], weight[order]
+    first = np.append(True, key[1:] != key[:-1])
+    column = np.cumsum(first) - 1
+    held = np.bincount(column)[column]
+    shared = np.zeros((n, n))
+    rare = (held > 1) & (held <= SMALL_BUCKET)
+    c, o, w = column[rare], owner[rare], weight[rare]
+    for step in range(1, SMALL_BUCKET):
+        same = np.flatnonzero(c[step:] == c[:-step])
+        if not len(same):
+            break
+        np.add.at(shared, (o[same], o[same + step]), w[same])
+    shared += shared.T
+    common = held > SMALL_BUCKET
+    c, o, w = np.unique(column[common], return_inverse=True)[1], owner[common], weight[common]
+    for low in range(0, int(c.max(initial=-1)) + 1, 4096):
+        at, to = np.searchsorted(c, (low, low + 4096))
+        part = np.zeros((n, c[to - 1] + 1 - low))
+        part[o[at:to], c[at:to] - low] = np.sqrt(w[at:to])
+        shared += part @ part.T
+    near = shared >= (similarity - 1e-12) * (total[:, None] + total - shared)
+    joined = np.full(n, -1)
+    for i in range(n):
+        reached = np.array([i]) if joined[i] < 0 else np.empty(0, dtype=int)
+        while len(reached):
+            joined[reached] = i
+            reached = np.flatnonzero(near[reached].any(axis=0) & (joined < 0))
+    return joined
+
+
+def _links_within(rows: DataFrame, words: DataFrame, cells, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` that connect the texts of each ``bucket`` as all its similar pairs do.
+
+    A bucket is dealt into blocks, and every two blocks are compared in a task of their own.
+    """
+    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = rows.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = dealt.select("bucket", "node", "own", other.alias("other")).select(
+        "bucket", "node", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")
+    )
+
+    def connect(group: pd.DataFrame) -> pd.DataFrame:
+        joined = _joined([np.frombuffer(w, dtype=np.uint32) for w in group["words"]], cells.value, similarity)
+        found = pd.DataFrame({"a": group["node"].to_numpy()[joined], "b": group["node"].to_numpy()})
+        return found[joined != np.arange(len(joined))]
+
+    return met.join(words, "node").groupBy("bucket", "p", "q").applyInPandas(connect, "a binary, b binary")
+
+
 def _links(keys: DataFrame, texts: DataFrame, cells, similarity: float) -> DataFrame | None:
-    """Pairs ``a, b`` of similar texts, without comparing all pairs of a large bucket.
+    """Pairs ``a, b`` that connect all texts as the similar pairs of every bucket do.
 
-    There every text is compared with one hub.  Those that aren't near it are compared with
-    one text that is, another in each bucket, and go on to buckets where they agree in a
-    further band, until no large bucket or no further band is left.  So a link can be missed
-    in a large bucket if its two texts agree in few bands and near no common text.
+    In a large bucket every text is first compared with one hub.  One minus the similarity is
+    a metric, so a text that is near the hub can be near another one that isn't only if their
+    distances from the hub differ by no more than two near texts may be apart.  The texts that
+    can still have such a link, and all that aren't near the hub, are compared with each other.
     """
-    rows = keys.select("node", F.posexplode("keys").alias("band", "key")).select(
-        "node", "band", F.xxhash64("band", "key").alias("bucket")
+    rows = keys.select("node", F.posexplode("keys").alias("band", "key")).select("node", F.xxhash64("band", "key").alias("bucket"))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    rows = stored(rows.join(sizes, "bucket"), "buckets")
+    if rows.isEmpty():
+        return None
+    met = texts.join(rows.select("node").distinct(), "node", "left_semi")
+    words = stored(_words(met), "bucket-texts")
+    small, large = rows.where(F.col("n") <= SMALL_BUCKET), rows.where(F.col("n") > SMALL_BUCKET)
+    few = small.select("bucket", F.col("node").alias("a")).join(small.select("bucket", F.col("node").alias("b")), "bucket").where("a < b")
+    # The hub is the text with most company in all bands: the likely original.
+    company = large.groupBy("node").agg(F.sum("n").alias("company"))
+    hubs = large.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    spokes = stored(
+        large.join(hubs, "bucket").where("node <> hub").select("bucket", "node", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")), "spokes"
     )
-    links = None
-    while True:
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        rows = stored(rows.join(sizes, "bucket"), "buckets")
-        if rows.isEmpty():
-            return links
-        if links is None:  # the texts that can have a link at all
-            met = texts.join(rows.select("node").distinct(), "node", "left_semi")
-            words = stored(_words(met), "bucket-texts")
-        small, large = rows.where(F.col("n") <= SMALL_BUCKET), rows.where(F.col("n") > SMALL_BUCKET)
-        few = small.select("bucket", F.col("node").alias("a")).join(small.select("bucket", F.col("node").alias("b")), "bucket").where("a < b")
-        # The hub is the text with most company in all bands: the likely original.
-        company = large.groupBy("node").agg(F.sum("n").alias("company"))
-        hubs = large.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
-        spokes = stored(large.join(hubs, "bucket"), "spokes")
-        pairs = few.select("a", "b").unionByName(
-            spokes.where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        )
-        compared = stored(_similar(pairs.distinct(), words, cells), "similarities")
-        near = compared.where(F.col("similarity") >= similarity).select("a", "b")
-        links = near if links is None else links.unionByName(near)
-
-        at = spokes.where("node <> hub").withColumns({"a": F.least("node", "hub"), "b": F.greatest("node", "hub")})
-        judged = stored(at.join(compared, ["a", "b"]).select("bucket", "band", "node", (F.col("similarity") >= similarity).alias("near")), "judged")
-        left = judged.where("NOT near").select("bucket", "band", "node")
-        others = judged.where("near").groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "node"), "node"))["node"].alias("other"))
-        second = left.join(others, "bucket").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        compared = stored(_similar(second.distinct().join(compared, ["a", "b"], "left_anti"), words, cells), "similarities")
-        links = links.unionByName(compared.where(F.col("similarity") >= similarity).select("a", "b"))
-        # Two texts that agree in several bands meet again here; past the last band nobody does.
-        onward = F.slice("keys", F.col("band") + 2, F.lit(BANDS))
-        rows = left.join(keys, "node").select("node", "bucket", "band", F.posexplode(onward).alias("further", "key")).select(
-            "node",
-            (F.col("band") + 1 + F.col("further")).alias("band"),
-            F.xxhash64("bucket", "further", "key").alias("bucket"),
-        )
+    compared = stored(_similar(few.select("a", "b").unionByName(spokes.select("a", "b")).distinct(), words, cells), "similarities")
+    links = compared.where(F.col("similarity") >= similarity).select("a", "b")
+
+    judged = stored(spokes.join(compared, ["a", "b"]).select("bucket", "node", "similarity"), "judged")
+    # The far text that is nearest to the hub bounds which near ones can have a link to a far one.
+    bounds = judged.where(F.col("similarity") < similarity).groupBy("bucket").agg(F.max("similarity").alias("nearest"))
+    reach = F.col("nearest") + (1 - similarity) + 1e-9
+    left = judged.join(bounds, "bucket").where((F.col("similarity") < similarity) | (F.col("similarity") <= reach))
+    return links.unionByName(_links_within(stored(left.select("bucket", "node"), "left"), words, cells, similarity))
 
 
 def near_duplicates(

@@ -14,7 +14,7 @@ from rollstream.llm.line_dedup import remove_boilerplate_lines
 from rollstream.llm.main_text import PageTree, extract_main_text, labelled_pages, train_page_model
 from rollstream.llm.packing import pack, pack_documents
 from rollstream.llm.prefix_forest import nearest
-from rollstream.llm.weighted_minhash import keep_one_of_each_group, near_duplicates
+from rollstream.llm.weighted_minhash import _joined, document_frequencies, keep_one_of_each_group, near_duplicates, weighted_jaccard, word_hashes
 from rollstream.llm.winnowing import fingerprint, likeness
 
 DOCS = "doc_id long, text string, source string, lines_after int"
@@ -109,6 +109,36 @@ def test_near_duplicates_of_small_and_large_groups(spark):
     assert sorted(kept, key=str) == [0, 51, 52, 53, None]
 
 
+def test_crowded_buckets_lose_no_link(spark):
+    # Texts around one original, each with a partner that is near it but not near the original.
+    base = prose(11, 400).split()
+    rows = []
+    for i in range(60):
+        near = list(base)
+        near[i * 6 : i * 6 + 30] = prose(1000 + i, 30).split()
+        far = list(near)
+        at = (i * 6 + 200) % 360
+        far[at : at + 30] = prose(2000 + i, 30).split()
+        rows += [(2 * i, " ".join(near)), (2 * i + 1, " ".join(far))]
+    rows.append((1000, " ".join(base)))
+    texts = [word_hashes(t) for _, t in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cells = document_frequencies(docs)
+    pairs = [(i, j) for i in range(len(rows)) for j in range(i)]
+    alike = weighted_jaccard([texts[i] for i, _ in pairs], [texts[j] for _, j in pairs], cells)
+    group = list(range(len(rows)))
+    for (i, j), s in zip(pairs, alike):
+        if s >= 0.8 and group[i] != group[j]:
+            group = [group[j] if g == group[i] else g for g in group]
+    assert _same_groups(_joined(texts, cells, 0.8), group)
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicates(docs).collect()}
+    assert _same_groups([found[i] for i, _ in rows], group)
+
+
+def _same_groups(a, b) -> bool:
+    return len(set(zip(a, b))) == len(set(a)) == len(set(b))
+
+
 def test_packing_covers_every_token_once(spark):
     lengths = np.array([1, 5000, 1024, 700, 700, 700, 3, 1023])
     pieces, count = pack(lengths)
