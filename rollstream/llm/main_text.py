@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from rollstream.llm.labelled_pages import labelled_pages
 
 #: Elements whose text isn't part of the visible text.
-HIDDEN = {"script", "style", "head", "title", "noscript", "template", "iframe", "svg", "select", "option", "textarea", "button", "object", "canvas"}
+HIDDEN = {"script", "style", "head", "title", "noscript", "noframes", "template", "iframe", "svg", "select", "datalist", "textarea", "button", "object", "canvas"}
+#: Elements that may stand in a head; any other one ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that stand inside a line of text and form no block of their own.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "ruby", "rt", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var"}
@@ -78,8 +80,10 @@ class PageTree(HTMLParser):
             self.blocks.append(text)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self._hidden == ["head"] and tag not in IN_HEAD and tag != "head":
+            self._hidden = []  # the closing tag of a head may be left out
         if self._hidden:
-            if tag == self._hidden[-1] and tag not in VOID:
+            if tag == self._hidden[-1] != "head" or self._hidden == ["head"] and tag in HIDDEN - {"head"}:
                 self._hidden.append(tag)
             return
         if tag in HIDDEN:
@@ -107,13 +111,17 @@ class PageTree(HTMLParser):
             self._open.append((tag, self._at))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        # A slash at the end of a tag means nothing unless the element is void.
+        # A slash at the end of a tag means nothing unless the element is void or a drawing.
         self.handle_starttag(tag, attrs)
+        if tag == "svg" and self._hidden and self._hidden[-1] == "svg":
+            self._hidden.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if self._hidden:
             if tag == self._hidden[-1]:
                 self._hidden.pop()
+            elif tag == self._hidden[0] == "head":
+                self._hidden = []
         elif tag not in INLINE:
             self._end_block()
             self._close(tag)
@@ -138,6 +146,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._hidden == ["head"] and not data.isspace():
+            self._hidden = []
         if not self._hidden:
             self._line.append(data)
             words = data.count(" ") + (not data.isspace())

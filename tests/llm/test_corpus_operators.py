@@ -91,6 +91,17 @@ def test_extraction_on_unseen_and_broken_pages(spark):
     assert found[2] == found[3] == "" and len(found) == 5
 
 
+def test_pages_go_on_after_an_open_head_and_a_closed_drawing():
+    pages = [
+        "<html><head><title>Name</title><meta charset=utf-8><body><p>Text",
+        "<head><title>Name</title><style>p {}</style><p>Text",
+        "<head><title>Name</title>Text",
+        "<head><title>Name</title></head><body><svg/><p>Text",
+        "<svg><svg/>drawn</svg><datalist><option>One<option>Two</datalist><p>Text",
+    ]
+    assert [PageTree(page).blocks for page in pages] == [["Text"]] * 5
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
