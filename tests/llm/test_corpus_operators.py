@@ -188,6 +188,18 @@ def test_every_participant_gets_a_view(spark):
     assert "system\nBe kind." in ann["sample"] and "user name=cat\nOh" in ann["sample"]
 
 
+def test_long_dialogues_are_whole_for_everyone(spark):
+    # Chat turns made up for the test.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Only once")] + [(1, i, ("bob", "cat")[i % 2], f"Turn {i}") for i in range(2, 600)]
+    found = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    for view in ("ann", "bob", "cat"):
+        parts = sorted((r for r in found if r["perspective"] == view), key=lambda r: r["part"])
+        role = lambda who: who if who == "system" else "assistant" if who == view else f"user name={who}"
+        assert "".join(r["sample"][r["carried"] :] for r in parts) == "".join(f"<|im_start|>{role(who)}\n{text}{END}" for _, _, who, text in rows)
+        assert len(parts) == 3 and all(r["sample"].startswith("<|im_start|>system\nBe kind.") for r in parts)
+        assert [r["sample"][s : s + n] for r in parts for s, n in r["targets"]] == [text + END for _, _, who, text in rows if who == view]
+
+
 @pytest.mark.parametrize("make", [near_duplicates, remove_boilerplate_lines, encode_texts, pack_documents])
 def test_empty_tables_give_empty_results(spark, make):
     assert make(spark.createDataFrame([], DOCS)).count() == 0
