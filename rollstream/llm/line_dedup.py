@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollstream.llm.frames import stored
+
 #: Size of the sketches (2^12 registers) and their relative standard error.
 SKETCH_LG = 12
 SKETCH_ERROR = 1.04 / math.sqrt(2**SKETCH_LG)
 
+#: Documents with no more than this share of words of their own are copies of others.
+OWN_SHARE = 0.2
+
 
 def _line_key(line: Column) -> Column:
     """Hash of a line without regard to the width of white space; NULL if blank."""
@@ -19,62 +24,59 @@ def _line_key(line: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, text: str, site: str, min_words: int) -> DataFrame:
-    """One row per line long enough to judge: ``line, site, context``."""
-    lines = F.split(F.col(f"`{text}`"), "\n")
-    rows = docs.select(
-        F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")).alias("site"),
-        F.transform(
-            lines,
-            lambda x: F.struct(
-                _line_key(x).alias("key"),
-                (F.size(F.split(F.trim(x), r"\s+")) >= min_words).alias("judged"),
-            ),
-        ).alias("lines"),
-    )
-    # The array is a column of its own here, so looking up a neighbour is cheap.
-    around = F.transform(
-        "lines",
-        lambda x, i: F.struct(
-            x["key"].alias("line"),
-            x["judged"].alias("judged"),
-            F.xxhash64(F.get("lines", i - 1)["key"], F.get("lines", i + 1)["key"]).alias("context"),
-        ),
+    """One row per line that isn't blank: ``doc`` (hash of the document's lines), ``at``,
+    ``line``, ``words``, ``judged`` (whether it is long enough) and ``site``."""
+    keyed = F.transform(
+        F.split(F.col(f"`{text}`"), "\n"),
+        lambda x: F.struct(_line_key(x).alias("line"), F.size(F.split(F.trim(x), r"\s+")).alias("words")),
     )
+    rows = docs.select(F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")).alias("site"), keyed.alias("lines"))
     return (
-        rows.select("site", F.explode(around).alias("at"))
-        .where("at.line IS NOT NULL AND at.judged")
-        .select("at.line", "site", "at.context")
+        rows.select("site", F.xxhash64("lines").alias("doc"), F.posexplode("lines").alias("at", "of"))
+        .where("of.line IS NOT NULL")
+        .select("doc", "at", "of.line", "of.words", (F.col("of.words") >= min_words).alias("judged"), "site")
     )
 
 
+def _lines_with_many(rows: DataFrame, values: str, least: int) -> DataFrame:
+    """The ``line``s that have at least ``least`` different ``values``.
+
+    The numbers come from HyperLogLog sketches, which merge in the map-side aggregation;
+    lines whose estimate is within four standard errors of the bound are counted exactly.
+    """
+    spread = rows.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg(values, SKETCH_LG)).alias("n"))
+    margin = max(1.0, 4 * SKETCH_ERROR * least)
+    possible = spread.where(F.col("n") >= least - margin).withColumn("sure", F.col("n") > least + margin)
+    near = possible.where(~F.col("sure")).select("line")
+    exact = rows.join(near, "line", "left_semi").groupBy("line").agg(F.count_distinct(values).alias("n")).where(F.col("n") >= least)
+    return possible.where("sure").select("line").unionByName(exact.select("line"))
+
+
 def boilerplate_lines(
     docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = 10, min_words: int = 3
 ) -> DataFrame:
     """Hashes (``line``) of the lines that stand on at least ``min_sites`` sites
-    and there between at least ``min_sites`` different pairs of neighbours.
+    and there in at least ``min_sites`` different surroundings.
 
-    The second condition tells boilerplate from the lines of a document that was
-    copied whole to many sites, whose neighbours travel with them.  Both numbers
-    come from HyperLogLog sketches, which merge in the map-side aggregation; lines
-    whose estimate is within four standard errors of the bound are counted exactly.
+    The surroundings are the nearest lines before and after that aren't blank and don't
+    stand on that many sites themselves, so all lines of a shared passage have the same.
+    They tell boilerplate from the lines of a document that was copied to many sites.  As
+    copies may differ in a few lines, only documents with more than ``OWN_SHARE`` of their
+    words in lines of their own count.
     """
     seen = _occurrences(docs, text, site, min_words)
-    spread = seen.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LG)).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("context", SKETCH_LG)).alias("contexts"),
+    wide = _lines_with_many(seen, "site", min_sites).select(F.col("line").alias("wide"))
+    # Equal documents have equal surroundings, so one of them is enough.
+    lines = seen.select("doc", "at", "line", "words", "judged").distinct().join(wide, F.col("line") == F.col("wide"), "left")
+    own = F.when(F.col("wide").isNull(), F.col("line"))
+    doc = Window.partitionBy("doc")
+    nearest = lambda order: F.last(own, ignorenulls=True).over(doc.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    share = F.sum(F.when(F.col("wide").isNull(), F.col("words")).otherwise(0)).over(doc) / F.sum("words").over(doc)
+    around = lines.select(
+        "line", "judged", "wide", share.alias("share"), F.xxhash64(nearest(F.col("at").asc()), F.lit(0), nearest(F.col("at").desc())).alias("context")
     )
-    margin = max(1.0, 4 * SKETCH_ERROR * min_sites)
-    least = F.least("sites", "contexts")
-    possible = spread.where(least >= min_sites - margin).withColumn("sure", least > min_sites + margin)
-    # Count the near ones exactly: each (line, site) and (line, context) once.
-    near = possible.where(~F.col("sure")).select("line")
-    exact = (
-        seen.join(near, "line", "left_semi")
-        .groupBy("line")
-        .agg(F.count_distinct("site").alias("sites"), F.count_distinct("context").alias("contexts"))
-        .where(F.least("sites", "contexts") >= min_sites)
-    )
-    return possible.where("sure").select("line").unionByName(exact.select("line"))
+    found = around.where(F.col("wide").isNotNull() & F.col("judged") & (F.col("share") > OWN_SHARE))
+    return _lines_with_many(stored(found.select("line", "context").distinct(), "surroundings"), "context", min_sites)
 
 
 def remove_boilerplate_lines(

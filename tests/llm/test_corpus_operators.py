@@ -42,6 +42,17 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert {r["doc_id"]: r["text"] for r in found if r["doc_id"] in (200, 201, None)} == {200: None, 201: "", None: ""}
 
 
+def test_shared_passages_go_and_edited_copies_stay(spark):
+    passage = [f"Shared line {word} of all sites" for word in ("one", "two", "three", "four", "five")]
+    rows = [(i, "\n".join([prose(i, 9), *passage, prose(-i, 9), "", "Set off by blank lines", "", prose(50 + i, 9)]), f"site{i}", 0) for i in range(1, 13)]
+    copied = [prose(200 + i, 9) for i in range(8)]
+    rows += [(100 + i, "\n".join([*copied[:4], prose(300 + i, 9), *copied[4:]]), f"site{i}", 0) for i in range(12)]
+    texts = {r[0]: r[1] for r in rows}
+    for r in remove_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect():
+        i = r["doc_id"]
+        assert r["text"] == ("\n".join([prose(i, 9), prose(-i, 9), "", "", prose(50 + i, 9)]) if i < 100 else texts[i])
+
+
 def test_fingerprints_keep_the_match_guarantee(spark):
     run = prose(1, 8)  # five words and a window of four: eight words in a row must match
     rows = [(f"{prose(2, 30)} {run} {prose(3, 30)}", f"{prose(4, 51)} {run}"), (run, run), ("", None), ("!!", "??")]
