@@ -13,7 +13,9 @@ from rollstream.llm.main_text import extract_main_text
 from rollstream.llm.packing import pack_documents
 from rollstream.llm.prefix_forest import nearest
 from rollstream.llm.quality import train_quality
+from rollstream.llm.token_links import link_tokens
 from rollstream.llm.toxicity import train_toxicity
+from rollstream.llm.url_rules import judge_urls
 from rollstream.llm.weighted_minhash import near_duplicates
 
 
@@ -73,3 +75,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     groups = near_duplicates(read_table(spark, folder, "documents"))
     return groups.select("doc_id", "group_id", "group_size")
+
+
+#: Which pages a crawl keeps: hosts and paths with their verdicts.
+PAGE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page is allowed or blocked, and the rule that says so."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of every document in two vocabularies lie over each other."""
+    return link_tokens(read_table(spark, folder, "documents"))
