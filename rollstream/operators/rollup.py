@@ -15,6 +15,8 @@ each closed on the right.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,8 +134,6 @@ def row_inputs(spec: CubeSpec, a: Aggregator) -> list[Column]:
 
 
 def _renamed(a: Aggregator, name: str) -> Aggregator:
-    from dataclasses import replace
-
     return replace(a, name=name)
 
 
@@ -230,8 +230,7 @@ def final_column(a: Aggregator) -> Column:
     if t in ("hyperUnique", "cardinality"):
         return F.coalesce(F.hll_sketch_estimate(F.col(name)).cast("double"), F.lit(0.0)).alias(name)
     if t == "histogram":
-        inner = a.inner if a.type == "filtered" else a
-        return F.array(*[F.col(n).cast("long") for n in partial_names(inner)]).alias(name)
+        return F.array(*[F.col(n).cast("long") for n in partial_names(a)]).alias(name)
     if t == "custom":
         return F.expr(_fill_partials(a.final, a)).alias(name)
     raise ValueError(f"unknown aggregator type {t!r}")

@@ -1,21 +1,27 @@
-"""Cube storage: one table per cube under its name, partitioned by segment.
+"""Cube storage: one table per cube under its name, cut into segments.
 
-A segment is a time slice of the cube (its segment granularity).  Each
-segment is sharded ``partitions`` ways by a hash of the dimensions.  Rows may
-be partial rollups from several batches; readers merge them.
+A segment is a time slice of the cube (its segment granularity).  Each segment is sharded
+``partitions`` ways by a hash of the dimensions.  Rows may be partial rollups from several
+batches; readers merge them, and closed segments can be compacted to one file per shard.
+Every change to a cube, however many segments it touches, is published in one step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollstream.functions import time as TB
-from rollstream.sinks import overwrite_partitions
+from rollstream.operators.rollup import finalize, merge_partials, merge_rollups
+from rollstream.sinks.published import Part, publish, published, read_parts, write_parts
 from rollstream.spec import CubeSpec
 
+#: Batch number of rows that don't come from a batch of the stream: rebuilt or compacted ones.
+NO_BATCH = -1
+
 
 def cube_path(root: str, spec: CubeSpec) -> str:
     return f"{root.rstrip('/')}/{spec.name}"
@@ -27,9 +33,32 @@ def segment_name(start: dt.datetime) -> str:
     return start.strftime("%Y-%m-%dT%H-%M")
 
 
+def segment_start(name: str) -> dt.datetime:
+    return dt.datetime.strptime(name, "%Y-%m-%dT%H-%M").replace(tzinfo=dt.timezone.utc)
+
+
+def segment_end(name: str, granularity: str) -> dt.datetime:
+    """The first instant after a segment."""
+    start = segment_start(name)
+    width = TB.width_ms(granularity)
+    if width:
+        return start + dt.timedelta(milliseconds=width)
+    months = {"WEEK": 0, "MONTH": 1, "QUARTER": 3, "YEAR": 12}.get(granularity)
+    if months is None:
+        return dt.datetime.max.replace(tzinfo=dt.timezone.utc)
+    if not months:
+        return start + dt.timedelta(days=7)
+    return start.replace(year=start.year + (start.month - 1 + months) // 12, month=(start.month - 1 + months) % 12 + 1)
+
+
+def segment_of_bucket(spec: CubeSpec) -> Column:
+    """Name of the segment that a row's ``bucket`` belongs to."""
+    start = TB.floor_granularity_ms(F.unix_millis("bucket"), spec.tuning.segment_granularity)
+    return F.date_format(F.timestamp_millis(start), "yyyy-MM-dd'T'HH-mm")
+
+
 def with_segment(cube_rows: DataFrame, spec: CubeSpec) -> DataFrame:
-    seg = TB.floor_granularity_ms(F.unix_millis("bucket"), spec.tuning.segment_granularity)
-    return cube_rows.withColumn("segment", F.date_format(F.timestamp_millis(seg), "yyyy-MM-dd'T'HH-mm"))
+    return cube_rows.withColumn("segment", segment_of_bucket(spec))
 
 
 def _by_shard(rows: DataFrame, spec: CubeSpec) -> DataFrame:
@@ -48,59 +77,127 @@ def _by_shard(rows: DataFrame, spec: CubeSpec) -> DataFrame:
     return rows.repartition(tasks, "segment", shard)
 
 
-def write_segments(cube_rows: DataFrame, root: str, spec: CubeSpec, batch_id: int = 0) -> None:
-    """Write cube rows, replacing the ``(segment, batch_id)`` partitions they
-    hold, one file per segment shard."""
-    rows = with_segment(cube_rows, spec).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    overwrite_partitions(_by_shard(rows, spec), cube_path(root, spec), ["segment", "batch_id"])
+def _written(cube_rows: DataFrame, root: str, spec: CubeSpec, covers: int = NO_BATCH) -> list[Part]:
+    return write_parts(_by_shard(with_segment(cube_rows, spec), spec), cube_path(root, spec), covers)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
+def write_segments(cube_rows: DataFrame, root: str, spec: CubeSpec, batch_id: int | None = 0) -> None:
+    """Add the rows of a batch, one file per segment shard, in place of what the cube holds of it.
 
-
-def _rename(fs, old, new) -> None:
-    # Hadoop reports a failed rename by its result alone.
-    if not fs.rename(old, new):
-        raise OSError(f"could not rename {old} to {new}")
+    With ``batch_id`` None the rows bring a column ``batch_id`` of their own and may be of many batches.
+    """
+    rows = cube_rows if batch_id is None else cube_rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    parts = _written(rows, root, spec)
+    batches = {part.batch_id for part in parts} | {batch_id}
+    publish(rows.sparkSession, cube_path(root, spec), parts, cube_rows.drop("batch_id").schema, lambda part: part.batch_id not in batches)
 
 
-def replace_segments(cube_rows: DataFrame, root: str, spec: CubeSpec, segments: list[str]) -> None:
-    """Replace whole segments of a stored cube with rebuilt rows.
+def replace_segments(
+    cube_rows: DataFrame, root: str, spec: CubeSpec, segments: Iterable[str] | None, covers: int = NO_BATCH
+) -> None:
+    """Replace whole segments of a stored cube with rebuilt rows, all in one step.
 
-    The rebuilt rows of all ``segments`` are written to a staging folder in
-    one job (as ``batch_id = -1``); then each segment folder is swapped in by
-    two renames, the previous folder being moved aside under ``_replaced/``
-    (kept, not deleted, for the operator's retention policy).  Segments not
-    listed are untouched; a segment listed but without rebuilt rows becomes
-    empty.  Running the same rebuild again gives the same table.
+    Rows outside ``segments`` are left out and other segments stay as they are.  A segment listed but
+    without rebuilt rows becomes empty.  None stands for all segments.  Running the same rebuild
+    again gives the same table.  ``covers`` is the last batch whose events the rebuilt rows hold: a
+    replay of it or an earlier one adds nothing to these segments.
     """
-    import uuid
+    rows = cube_rows.withColumn("batch_id", F.lit(NO_BATCH).cast("long"))
+    listed = None if segments is None else set(segments)
+    if listed is not None:
+        rows = rows.where(segment_of_bucket(spec).isin(*listed))
+    parts = _written(rows, root, spec, covers)
+    publish(rows.sparkSession, cube_path(root, spec), parts, cube_rows.schema, lambda part: listed is not None and part.segment not in listed)
+
+
+def read_cube(
+    spark: SparkSession, root: str, spec: CubeSpec, first: dt.datetime | None = None, last: dt.datetime | None = None
+) -> DataFrame:
+    """Stored cube rows (partials of every batch) with ``segment`` and ``batch_id``.
 
-    spark = cube_rows.sparkSession
+    With ``first`` and ``last`` (instants in UTC), only the segments that may hold buckets from
+    the one up to, but not including, the other.
+    """
     path = cube_path(root, spec)
-    run = uuid.uuid4().hex
-    staging = f"{path}/_staging/{run}"
-    rows = with_segment(cube_rows, spec).withColumn("batch_id", F.lit(-1).cast("long"))
-    rows = rows.where(F.col("segment").isin(*segments))
-    _by_shard(rows, spec).write.mode("errorifexists").option("compression", "zstd").partitionBy(
-        "segment", "batch_id"
-    ).parquet(staging)
-    fs, Path = _fs(spark, path)
-    aside = f"{path}/_replaced/{run}"
-    for seg in segments:
-        live = Path(f"{path}/segment={seg}")
-        fresh = Path(f"{staging}/segment={seg}")
-        if fs.exists(live):
-            fs.mkdirs(Path(aside))
-            _rename(fs, live, Path(f"{aside}/segment={seg}"))
-        if fs.exists(fresh):
-            _rename(fs, fresh, live)
-
-
-def read_cube(spark: SparkSession, root: str, spec: CubeSpec) -> DataFrame:
-    """Stored cube rows (partials of every batch) with ``segment`` and ``batch_id``."""
+    listing = published(spark, path)
+    width = spec.tuning.segment_granularity
+    parts = [
+        part
+        for part in listing.parts
+        if (first is None or segment_end(part.segment, width) > first) and (last is None or segment_start(part.segment) < last)
+    ]
+    return read_parts(spark, path, listing.schema, parts)
+
+
+def query_cube(
+    spark: SparkSession,
+    root: str,
+    spec: CubeSpec,
+    granularity: str | None = None,
+    dimensions: tuple[str, ...] | None = None,
+    where=None,
+    first: dt.datetime | None = None,
+    last: dt.datetime | None = None,
+) -> DataFrame:
+    """Answer a request from the partial rows of a stored cube: ``bucket, <dimensions>, <metrics>``.
+
+    ``granularity`` is that of the answer (the cube's own if None), ``dimensions`` are those to keep
+    (all if None), ``where`` is a condition on the cube's dimensions, dropped ones included, and
+    ``first`` and ``last`` limit the buckets to a half-open range, of which only the segments are read.
+    """
+    rows = read_cube(spark, root, spec, first, last)
+    if first is not None:
+        rows = rows.where(F.col("bucket") >= F.lit(first))
+    if last is not None:
+        rows = rows.where(F.col("bucket") < F.lit(last))
+    if where is not None:
+        rows = rows.where(where)
+    return merge_rollups(rows, spec if dimensions is None else spec.with_(dimensions=tuple(dimensions)), granularity)
+
+
+def compact_segments(spark: SparkSession, root: str, spec: CubeSpec, now: dt.datetime) -> list[str]:
+    """Merge the batches of each closed segment into one file per shard; the segments merged.
+
+    A segment is closed once ``now`` is its window period after its end: no event that is accepted
+    from then on belongs to it.  The new rows are compared with the merged old ones before they
+    take their place.  Open segments and those in one piece stay untouched, so a second run does nothing.
+    """
     path = cube_path(root, spec)
-    return spark.read.option("basePath", path).option("pathGlobFilter", "*.parquet").parquet(f"{path}/segment=*")
+    listing = published(spark, path)
+    late = dt.timedelta(milliseconds=spec.tuning.window_period_ms)
+    held: dict[str, list[Part]] = {}
+    for part in listing.parts:
+        if segment_end(part.segment, spec.tuning.segment_granularity) + late <= now:
+            held.setdefault(part.segment, []).append(part)
+    old = [part for parts in held.values() if len(parts) > 1 for part in parts]
+    if not old:
+        return []
+    merged = merge_partials(read_parts(spark, path, listing.schema, old), spec)
+    covers = max(max(part.batch_id, part.covers) for part in old)
+    new = _written(merged.withColumn("batch_id", F.lit(NO_BATCH).cast("long")), root, spec, covers)
+    differing = differences(merged, read_parts(spark, path, merged.schema, new), spec).limit(1).count()
+    if differing:
+        raise RuntimeError(f"compacted rows of {path} differ from the merged ones; nothing was replaced")
+    gone = frozenset(old)
+    done = publish(spark, path, new, merged.schema, lambda part: part not in gone, needed=gone)
+    return sorted({part.segment for part in old}) if done else []
+
+
+def differences(left: DataFrame, right: DataFrame, spec: CubeSpec) -> DataFrame:
+    """Groups whose metrics differ between two tables of merged partial rows, by more than the
+    rounding of sums, or that only one of them has."""
+    keys = ["bucket", *spec.dimensions]
+    a, b = finalize(left, spec), finalize(right, spec)
+    metrics = [name for name in a.columns if name not in keys]
+    a = a.select(*[F.col(f"`{k}`").alias(f"k{i}") for i, k in enumerate(keys)], F.struct(*[F.col(f"`{m}`") for m in metrics]).alias("a"))
+    b = b.select(*[F.col(f"`{k}`").alias(f"l{i}") for i, k in enumerate(keys)], F.struct(*[F.col(f"`{m}`") for m in metrics]).alias("b"))
+    same = F.lit(True)
+    for metric in metrics:
+        x, y = F.col(f"a.`{metric}`"), F.col(f"b.`{metric}`")
+        if a.schema["a"].dataType[metric].dataType.typeName() == "double":
+            near = F.abs(x - y) <= 1e-9 * F.greatest(F.abs(x), F.abs(y))
+            same = same & (x.eqNullSafe(y) | F.coalesce(near, F.lit(False)))
+        else:
+            same = same & x.eqNullSafe(y)
+    both = a.join(b, [F.col(f"k{i}").eqNullSafe(F.col(f"l{i}")) for i in range(len(keys))], "full_outer")
+    return both.where(F.col("a").isNull() | F.col("b").isNull() | ~same)

@@ -7,10 +7,14 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from rollstream.plans.common import SALES
-from rollstream.sinks.cubes import cube_path, read_cube, write_segments
+from rollstream.operators.rollup import merge_rollups
+from rollstream.sinks import cubes
+from rollstream.sinks.cubes import compact_segments, cube_path, query_cube, read_cube, replace_segments, write_segments
+from rollstream.sinks.published import publish, published
 
 
 def _rows(spark):
@@ -44,11 +48,11 @@ def test_segments_read_back_whole_and_sharded(spark):
     assert set(stored["batch_id"]) == {0}
     hours = {b.strftime("%Y-%m-%dT%H-00") for b in want["bucket"]}
     assert set(stored["segment"].astype(str)) == hours
-    path = cube_path(root, spec)
-    for seg in os.listdir(path):
-        if seg.startswith("segment="):
-            files = [f for f in os.listdir(f"{path}/{seg}/batch_id=0") if f.endswith(".parquet")]
-            assert 1 <= len(files) <= 3
+    parts = published(spark, cube_path(root, spec)).parts
+    assert {part.segment for part in parts} == hours and len(parts) == len(hours)
+    for part in parts:
+        files = [f for f in os.listdir(part.folder(cube_path(root, spec))) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 3
     # one dimension tuple sits in one shard file within a segment
     files = read_cube(spark, root, spec).selectExpr("segment", "empId", "depId", "input_file_name() f")
     per_tuple = files.groupBy("segment", "empId", "depId").agg(F.countDistinct("f").alias("files")).toPandas()
@@ -65,3 +69,81 @@ def test_rewriting_a_batch_replaces_it(spark):
     stored = read_cube(spark, root, spec)
     assert stored.count() == rows.count()
     assert sorted(r[0] for r in stored.select("batch_id").distinct().collect()) == [4]
+
+
+UTC = dt.timezone.utc
+
+
+def _table(df, columns=("bucket", "empId", "depId", "count", "x")):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=str)
+
+
+def test_a_rebuild_that_stops_halfway_shows_nothing(spark, scratch, monkeypatch):
+    spec, rows = _hourly(2), _rows(spark)
+    write_segments(rows, scratch, spec)
+    before, reader = _table(read_cube(spark, scratch, spec)), read_cube(spark, scratch, spec)
+    segments = [p.segment for p in published(spark, cube_path(scratch, spec)).parts]
+    doubled = rows.withColumn("count", F.col("count") * 2)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(cubes, "publish", stop)
+        with pytest.raises(RuntimeError):
+            replace_segments(doubled, scratch, spec, segments)
+    assert _table(read_cube(spark, scratch, spec)) == before
+    replace_segments(doubled, scratch, spec, segments)
+    assert _table(read_cube(spark, scratch, spec)) == _table(doubled)
+    assert _table(reader) == before  # a reader that began before the switch
+
+
+def test_two_writers_both_get_through(spark, scratch, monkeypatch):
+    spec, rows = _hourly(1), _rows(spark)
+    real, other = cubes.published, []
+
+    from rollstream.sinks import published as lists
+
+    def late(session, path):
+        listing = real(session, path)
+        if not other:  # another writer publishes right after this one has read the list
+            other.append(True)
+            write_segments(rows, scratch, spec, batch_id=1)
+        return listing
+
+    monkeypatch.setattr(lists, "published", late)
+    write_segments(rows, scratch, spec, batch_id=2)
+    assert sorted({p.batch_id for p in real(spark, cube_path(scratch, spec)).parts}) == [1, 2]
+
+
+def test_compaction_merges_closed_segments_once(spark, scratch):
+    spec, rows = _hourly(2), _rows(spark)
+    for batch in range(3):
+        write_segments(rows, scratch, spec, batch_id=batch)
+    want = _table(merge_rollups(read_cube(spark, scratch, spec), spec))
+    now = dt.datetime(2024, 3, 2, 1, 5, tzinfo=UTC)  # five minutes after the third hour, with ten to wait
+    assert compact_segments(spark, scratch, spec, now) == ["2024-03-01T22-00", "2024-03-01T23-00"]
+    assert _table(merge_rollups(read_cube(spark, scratch, spec), spec)) == want
+    parts = published(spark, cube_path(scratch, spec)).parts
+    for part in parts:
+        closed = part.segment < "2024-03-02"
+        assert part.batch_id == (-1 if closed else part.batch_id) and [p.segment for p in parts].count(part.segment) == (1 if closed else 3)
+        if closed:
+            assert len([f for f in os.listdir(part.folder(cube_path(scratch, spec))) if f.endswith(".parquet")]) <= 2
+    assert compact_segments(spark, scratch, spec, now) == [] and published(spark, cube_path(scratch, spec)).parts == parts
+    write_segments(rows, scratch, spec, batch_id=1)  # a batch that is replayed after it was merged
+    assert _table(merge_rollups(read_cube(spark, scratch, spec), spec)) == want
+
+
+def test_requests_to_a_stored_cube(spark, scratch):
+    spec, rows = _hourly(2), _rows(spark)
+    for batch in range(2):
+        write_segments(rows, scratch, spec, batch_id=batch)
+    data = rows.toPandas()
+    kept = data[(data["empId"] != "e1") & (data["bucket"] >= "2024-03-02")]
+    want = kept.groupby("depId").agg(count=("count", "sum"), x=("x", "sum")) * 2
+    day = dt.datetime(2024, 3, 2, tzinfo=UTC)
+    found = query_cube(spark, scratch, spec, "DAY", ("depId",), ~F.col("empId").eqNullSafe("e1"), first=day, last=day + dt.timedelta(days=1))
+    assert {r["depId"]: (r["count"], r["x"]) for r in found.collect()} == {k: tuple(v) for k, v in zip(want.index, want.to_numpy())}
+    assert all("2024-03-01" not in f for f in found.inputFiles())
+    assert query_cube(spark, scratch, spec, first=day + dt.timedelta(days=9)).collect() == []
