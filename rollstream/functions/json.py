@@ -37,12 +37,16 @@ def parse(raw: Column) -> Column:
 
     The parser stops after the first complete value.  Wrapped in an object with a
     key behind it, a text with anything but white space after its value either
-    fails to parse, loses that key or becomes a list of several values.
+    fails to parse, loses that key or becomes a list of several values.  A text could still
+    close the list and open another one; it then has a bracket closed before one opened and
+    is tried without the list, where closing it is an error.
     """
     whole = F.try_parse_json(F.concat(F.lit('{"raw":['), raw, F.lit('],"end of raw":0}')))
     one = F.try_variant_get(whole, "$['end of raw']", "int").isNotNull() & F.try_variant_get(
         whole, "$.raw[1]", "variant"
     ).isNull()
+    alone = F.try_parse_json(F.concat(F.lit('{"raw":'), raw, F.lit("}"))).isNotNull()
+    one = one & F.when(raw.rlike(r"(?s)\].*\["), alone).otherwise(True)
     return F.when(one, F.try_variant_get(whole, "$.raw[0]", "variant"))
 
 

@@ -35,7 +35,7 @@ def json_kind(raw: Column, payload: Column) -> Column:
     )
 
 
-def _once(df: DataFrame, **columns: Column) -> DataFrame:
+def once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns computed exactly once per row.
 
     The values are produced by a one-element generator, which Catalyst does
@@ -49,8 +49,8 @@ def _once(df: DataFrame, **columns: Column) -> DataFrame:
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``raw`` (the body as text), ``payload`` (its parsed variant) and ``kind``."""
     with_raw = messages.withColumn("raw", J.utf8_text(F.col("body")))
-    parsed = _once(with_raw, payload=J.parse(F.col("raw")))
-    return _once(parsed, kind=json_kind(F.col("raw"), F.col("payload")))
+    parsed = once(with_raw, payload=J.parse(F.col("raw")))
+    return once(parsed, kind=json_kind(F.col("raw"), F.col("payload")))
 
 
 def classify(decoded: DataFrame) -> DataFrame:
@@ -60,13 +60,13 @@ def classify(decoded: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     is_object = F.col("kind") == "object"
-    looked = _once(
+    looked = once(
         decoded,
         _clv=F.when(is_object, J.field(payload, "cl")),
         _tsv=F.when(is_object, J.field(payload, "ts")),
     )
     clv, tsv = F.col("_clv"), F.col("_tsv")
-    read = _once(
+    read = once(
         looked,
         _cl_type=J.json_type(clv),
         _cl_text=F.try_variant_get(clv, "$", "string"),

@@ -51,11 +51,16 @@ def map_fields(events: DataFrame, spec: CubeSpec, payload_col: str = "payload")
     (event time for this cube, epoch ms) and ``time_status`` (``ok`` or
     ``bad_ts`` when the override is not a usable time).
     """
+    taken = events.where(F.col("cl").isin(*spec.classes)) if spec.classes else events.limit(0)
+    return mapped_columns(taken, spec, payload_col)
+
+
+def mapped_columns(events: DataFrame, spec: CubeSpec, payload_col: str = "payload") -> DataFrame:
+    """:func:`map_fields` for events of all classes; the values mean something for the cube's only."""
     payload = F.col(payload_col)
-    out = events.where(F.col("cl").isin(*spec.classes)) if spec.classes else events.limit(0)
     cols = [_target_value(spec, c, payload).alias(mapped_name(c)) for c in spec.columns()]
     override = _target_value(spec, "ts", payload) if spec.remaps_time() else F.lit(None).cast("variant")
-    out = out.select("*", *cols, override.alias("time_override"))
+    out = events.select("*", *cols, override.alias("time_override"))
     override_ms = J.as_epoch_ms(F.col("time_override"))
     return out.withColumn(
         "cube_ts", F.when(F.col("time_override").isNull(), F.col("ts")).otherwise(override_ms)

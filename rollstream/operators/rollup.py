@@ -105,7 +105,7 @@ def row_inputs(spec: CubeSpec, a: Aggregator) -> list[Column]:
     t = a.type
     if t == "filtered":
         pred = F.coalesce(filter_predicate(a.filter), F.lit(False))
-        return [pred.alias(_mask_name(a))] + row_inputs(spec, _renamed(a.inner, a.name))
+        return [pred.alias(_mask_name(a))] + row_inputs(spec, renamed(a.inner, a.name))
     if t == "count":
         return []
     if t in ("doubleSum", "doubleMin", "doubleMax"):
@@ -133,7 +133,7 @@ def row_inputs(spec: CubeSpec, a: Aggregator) -> list[Column]:
     raise ValueError(f"unknown aggregator type {t!r}")
 
 
-def _renamed(a: Aggregator, name: str) -> Aggregator:
+def renamed(a: Aggregator, name: str) -> Aggregator:
     return replace(a, name=name)
 
 
@@ -145,7 +145,7 @@ def partial_columns(spec: CubeSpec, a: Aggregator, mask: Column | None = None) -
     """Aggregate expressions over the row inputs, aliased to partial column names."""
     t = a.type
     if t == "filtered":
-        return partial_columns(spec, _renamed(a.inner, a.name), F.col(_mask_name(a)))
+        return partial_columns(spec, renamed(a.inner, a.name), F.col(_mask_name(a)))
     if t == "count":
         return [F.count(_masked(F.lit(1), mask)).alias(a.name)]
     x = F.col(_input(a))
@@ -245,7 +245,7 @@ def dimension_columns(spec: CubeSpec) -> list[Column]:
     return out
 
 
-def _ensure_mapped(mapped: DataFrame, spec: CubeSpec) -> DataFrame:
+def ensure_mapped(mapped: DataFrame, spec: CubeSpec) -> DataFrame:
     """Add NULL variant columns for dimensions or fields no rule fills."""
     needed = set(spec.dimensions)
     for a in spec.aggregators:
@@ -262,7 +262,7 @@ def rollup_rows(mapped: DataFrame, spec: CubeSpec, keep: tuple = ("seq",)) -> Da
 
     Rows whose cube time is unusable (``time_status = 'bad_ts'``) are left out.
     """
-    mapped = _ensure_mapped(mapped, spec).where(F.col("time_status") == "ok")
+    mapped = ensure_mapped(mapped, spec).where(F.col("time_status") == "ok")
     inputs = [c for a in spec.aggregators for c in row_inputs(spec, a)]
     kept = [F.col(k) for k in keep if k in mapped.columns]
     return mapped.select(

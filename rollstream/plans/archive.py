@@ -175,8 +175,8 @@ def reingest_days(
     spark: SparkSession, folder: str, first: dt.date = RANGE_FIRST_DAY, last: dt.date = RANGE_LAST_DAY
 ) -> DataFrame:
     """Rebuild the sales cube's day segments for a range of days from the
-    archive, replacing those segments whole (run twice: same table), and
-    read the rebuilt segments back."""
+    archive, replacing those segments whole and all at once, and read the
+    rebuilt segments back."""
     root = new_run_dir(spark, "cubes")
     archive_path = new_run_dir(spark, "archive")
     write_day_archive(spark, folder, archive_path)
@@ -185,11 +185,7 @@ def reingest_days(
     write_segments(cube_rollup(spark, folder), root, SALES, batch_id=0)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     segments = [segment_name(dt.datetime.combine(d, dt.time())) for d in days]
-    for _ in range(2):
-        archived = read_archive(spark, archive_path, first, last)
-        rebuilt = rebuild_from_archive(archived)
-        rebuilt = rebuilt.where(TB.date_of_timestamp("bucket").between(F.lit(first), F.lit(last)))
-        replace_segments(rebuilt, root, SALES, segments)
+    replace_segments(rebuild_from_archive(read_archive(spark, archive_path, first, last)), root, SALES, segments)
     stored = read_cube(spark, root, SALES).where(F.col("segment").isin(*segments))
     return merge_rollups(stored.drop("segment", "batch_id"), SALES)
 

@@ -155,20 +155,26 @@ def query_cube(
     return merge_rollups(rows, spec if dimensions is None else spec.with_(dimensions=tuple(dimensions)), granularity)
 
 
+def closed_segments(spark: SparkSession, root: str, spec: CubeSpec, now: dt.datetime) -> list[str]:
+    """The stored segments that no event accepted from ``now`` on belongs to: their end is the
+    cube's window period ago."""
+    late = dt.timedelta(milliseconds=spec.tuning.window_period_ms)
+    names = {part.segment for part in published(spark, cube_path(root, spec)).parts}
+    return sorted(name for name in names if segment_end(name, spec.tuning.segment_granularity) + late <= now)
+
+
 def compact_segments(spark: SparkSession, root: str, spec: CubeSpec, now: dt.datetime) -> list[str]:
     """Merge the batches of each closed segment into one file per shard; the segments merged.
 
-    A segment is closed once ``now`` is its window period after its end: no event that is accepted
-    from then on belongs to it.  The new rows are compared with the merged old ones before they
-    take their place.  Open segments and those in one piece stay untouched, so a second run does nothing.
+    The new rows are compared with the merged old ones before they take their place.  Open
+    segments and those in one piece stay untouched, so a second run does nothing.
     """
     path = cube_path(root, spec)
     listing = published(spark, path)
-    late = dt.timedelta(milliseconds=spec.tuning.window_period_ms)
-    held: dict[str, list[Part]] = {}
+    held: dict[str, list[Part]] = {name: [] for name in closed_segments(spark, root, spec, now)}
     for part in listing.parts:
-        if segment_end(part.segment, spec.tuning.segment_granularity) + late <= now:
-            held.setdefault(part.segment, []).append(part)
+        if part.segment in held:
+            held[part.segment].append(part)
     old = [part for parts in held.values() if len(parts) > 1 for part in parts]
     if not old:
         return []

@@ -15,6 +15,9 @@ def test_text_after_the_value_is_refused(spark):
     # Deliberately broken texts, made up for the test.
     good = ['{"a":1}', ' {"a":1} \n', "[1]", '{"a":{"b":[1,2]}}', '"x"', "null"]
     bad = ['{"a":1} junk', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}\x00', '{"a":1}]', '{"a":1}]}', "", " ", "{"]
+    # These close the list or object they are read in and open another one.
+    bad += ['{"cl":"a","ts":1}],"x":[1', '1],"raw":[{"cl":"a","ts":1}', '{"a":1}],\n"raw":[{"a":1}', '{"a":[1]}],"end of raw":1,"x":[1', '1},"x":{"y":1']
+    good += ['{"a":[1],"b":[[2],[3]]}', '{"a":"],[","b":"}{"}', "[[1],[2]]"]
     rows = spark.createDataFrame([(t,) for t in good + bad], "raw string")
     found = {r["raw"]: r["ok"] for r in rows.select("raw", J.parse(F.col("raw")).isNotNull().alias("ok")).collect()}
     assert found == {t: t in good for t in good + bad}
