@@ -154,6 +154,14 @@ def definition_changes(cube_versions: DataFrame) -> DataFrame:
     return d.select("version", "cube", effect.alias("effect"))
 
 
+def fresh_starts(cube_versions: DataFrame) -> DataFrame:
+    """When a cube starts afresh, because it is created or replaced: ``cube, started_at`` (epoch ms)."""
+    changes = definition_changes(cube_versions).where(F.col("effect").isin("created", "replaced"))
+    return changes.join(cube_versions.select("version", "cube", "changed_at"), ["version", "cube"]).select(
+        "cube", F.unix_millis("changed_at").alias("started_at")
+    )
+
+
 def period_ms(period: Column, default_ms: int = 600_000) -> Column:
     """An ISO-8601 period (``PT10M``, ``PT1H``, ``P1D``, ``PT30S``) in ms;
     empty or NULL gives ``default_ms``."""

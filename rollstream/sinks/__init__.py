@@ -6,7 +6,8 @@ replaces exactly the partitions that batch writes and nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], compression: str = "zstd") -> None:
@@ -19,3 +20,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], comp
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write.  Other errors are raised,
+    so a fault of the storage isn't taken for a fresh start."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

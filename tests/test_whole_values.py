@@ -8,7 +8,8 @@ from rollstream.functions import json as J
 from rollstream.plans.common import SALES
 from rollstream.sinks.cubes import read_cube, replace_segments, segment_name, write_segments
 from rollstream.spec import CubeSpec
-from rollstream.streaming.source import once_per_seq, read_message_stream
+from rollstream.streaming.seen import SeenMessages
+from rollstream.streaming.source import read_message_stream
 
 
 def test_text_after_the_value_is_refused(spark):
@@ -38,9 +39,15 @@ def test_late_file_keeps_its_messages(spark, scratch):
     files = [[(1, start), (2, start)], [(2, start), (3, start + 5 * hour)], [(4, start - 3 * hour), (1, start)]]
     for rows in files:
         spark.createDataFrame([(s, a, b"{}") for s, a in rows], "seq long, arrival_ts timestamp, body binary").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
-        stream = once_per_seq(read_message_stream(spark, f"{scratch}/in", max_files_per_trigger=1))
+        stream = read_message_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+        seen = SeenMessages(spark, f"{scratch}/seen")
+
+        def land(batch, batch_id):
+            seen.unseen(batch, batch_id).write.mode("append").parquet(f"{scratch}/out")
+            seen.record(batch, batch_id)
+
         # Stopped and started again after each file.
-        stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/at").trigger(availableNow=True).start().awaitTermination()
+        stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{scratch}/at").trigger(availableNow=True).start().awaitTermination()
     assert sorted(r["seq"] for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3, 4]
 
 
