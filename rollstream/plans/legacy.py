@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollstream.functions import time as TB
-from rollstream.operators.decode import classify, decode
+from rollstream.operators.decode import classify, decode, once
 from rollstream.operators.mapping import map_fields
 from rollstream.operators.rollup import merge_rollups, rollup
 from rollstream.plans.common import SALES
@@ -28,14 +28,43 @@ def _concatenated(spark: SparkSession, folder: str) -> DataFrame:
     return L.concatenated_pieces(read_raw_json_files(spark, folder))
 
 
+def import_texts(pieces: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Decode old files once and store what they hold under ``root``: the texts of all records, and the rejects.
+
+    The first table has ``path, position, raw, cl, ts, reason``, with a reason where a text is no valid event.  The
+    second, ``path, position, offset, reason, detail, raw``, has every record that can't be read (reason
+    ``unreadable``) or is no valid event.
+    """
+    found = pieces.where(F.col("kind") != "run")
+    checked = validate_texts(found.select("path", "position", "raw", "offset", F.col("reason").alias("detail"), (F.col("kind") == "reject").alias("unreadable")))
+    unreadable = F.col("unreadable")
+    rows = checked.select(
+        "path", "position", "offset", "detail", "cl", "ts",
+        F.when(~unreadable, F.col("raw")).alias("raw"), F.when(unreadable, "unreadable").otherwise(F.col("reason")).alias("reason"),
+        "unreadable", (unreadable | F.col("reason").isNotNull()).alias("rejected"),
+    )
+    overwrite_partitions(rows, f"{root}/records", ["unreadable", "rejected"])
+    stored = pieces.sparkSession.read.schema(rows.schema).parquet(f"{root}/records")
+    rejects = stored.where("rejected").select("path", "position", "offset", "reason", "detail", "raw")
+    return stored.where("NOT unreadable").select("path", "position", "raw", "cl", "ts", "reason"), rejects
+
+
 def scan_legacy_lz4(spark: SparkSession, folder: str) -> DataFrame:
-    """Event texts of the old compressed day archives, one row per record."""
-    return _lz4(spark, folder).where(F.col("kind") == "record").select("path", "position", "raw")
+    """Event texts of the old compressed day archives, one row per record; rejects are stored beside them."""
+    return import_texts(_lz4(spark, folder), new_run_dir(spark, "import"))[0].select("path", "position", "raw")
 
 
 def scan_concatenated_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Event texts of the old concatenated JSON files, one row per value."""
-    return _concatenated(spark, folder).where(F.col("kind") == "record").select("path", "position", "raw")
+    """Event texts of the old concatenated JSON files, one row per value; the rest of a file that
+    can't be read is stored as a reject."""
+    return import_texts(_concatenated(spark, folder), new_run_dir(spark, "import"))[0].select("path", "position", "raw")
+
+
+def legacy_reject_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of the old-file import: every record of both kinds of file that can't be read or is no
+    valid event, with the reason and, where there is one, its text."""
+    rejects = import_texts(_all_texts(spark, folder), new_run_dir(spark, "import"))[1]
+    return rejects.select("path", "position", "reason", "raw")
 
 
 def validate_texts(texts: DataFrame) -> DataFrame:
@@ -72,19 +101,6 @@ def _all_texts(spark: SparkSession, folder: str) -> DataFrame:
     return _lz4(spark, folder).unionByName(_concatenated(spark, folder))
 
 
-def imported_events(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Valid events of both kinds of old files in the archive layout, and the
-    rejects (unreadable records and tails, invalid texts) with path and reason."""
-    pieces = _all_texts(spark, folder)
-    checked = validate_texts(pieces.where(F.col("kind") == "record").select("path", "position", "raw", "offset"))
-    good = checked.where("valid").select(
-        "path", "position", "cl", "ts", "raw", TB.utc_date("ts").alias("day")
-    )
-    bad_text = checked.where(~F.col("valid")).select("path", "position", "offset", "reason")
-    unreadable = pieces.where(F.col("kind") == "reject").select("path", "position", "offset", "reason")
-    return good, unreadable.unionByName(bad_text)
-
-
 def _by_day(texts: DataFrame) -> DataFrame:
     """Rows in order of day and place, a large day spread over many tasks."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -93,12 +109,12 @@ def _by_day(texts: DataFrame) -> DataFrame:
 
 
 def import_legacy_and_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Import both kinds of old files into a day-partitioned archive table,
-    with a reject table, and read the archive back."""
-    good, rejects = imported_events(spark, folder)
+    """Import both kinds of old files into a day-partitioned archive table, with
+    their rejects beside it, and read the archive back."""
     root = new_run_dir(spark, "import")
+    texts, _ = import_texts(_all_texts(spark, folder), root)
+    good = texts.where("reason IS NULL").select("path", "position", "cl", "ts", "raw", TB.utc_date("ts").alias("day"))
     overwrite_partitions(_by_day(good), f"{root}/archive", ["day"])
-    overwrite_partitions(rejects.withColumn("import", F.lit(0)), f"{root}/rejects", ["import"])
     back = spark.read.parquet(f"{root}/archive")
     return back.select("path", "position", "cl", "ts", "raw", "day")
 
@@ -106,12 +122,9 @@ def import_legacy_and_raw(spark: SparkSession, folder: str) -> DataFrame:
 def legacy_backfill_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly sales cube over the events of the old files (each copy
     counts), written by day segment and read back."""
-    pieces = _all_texts(spark, folder).where(F.col("kind") == "record")
-    checked = validate_texts(pieces.select("path", "position", "raw")).where("valid")
-    mapped = map_fields(checked, SALES)
-    # copies found in several files are separate events: no de-duplication
-    cube = rollup(mapped, SALES, once_per_seq=False)
     root = new_run_dir(spark, "backfill")
-    write_segments(cube, root, SALES, batch_id=0)
-    stored = read_cube(spark, root, SALES).drop("segment", "batch_id")
-    return merge_rollups(stored, SALES)
+    texts, _ = import_texts(_all_texts(spark, folder), root)
+    purchases = once(texts.where("reason IS NULL AND cl = 'purchase'"), payload=F.try_parse_json("raw"))
+    # copies found in several files are separate events: no de-duplication
+    write_segments(rollup(map_fields(purchases, SALES), SALES, once_per_seq=False), f"{root}/cubes", SALES)
+    return merge_rollups(read_cube(spark, f"{root}/cubes", SALES), SALES)

@@ -207,7 +207,7 @@ def scan_concatenated_file(path: str, content: bytes) -> Iterator[tuple]:
             except ValueError:
                 text = None
         if text is None:
-            yield (path, "reject", None, None, "no complete JSON value", i)
+            yield (path, "reject", position, None, "no complete JSON value", i)
             return
         yield (path, "record", position, text, None, i)
         position += 1

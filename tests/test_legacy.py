@@ -3,6 +3,10 @@ decode to exactly the texts put in; damaged files give rejects."""
 
 import json
 
+import pandas as pd
+
+from helpers import classify_body
+from rollstream.plans import legacy
 from rollstream.sources.legacy import (
     RUN_MARKER,
     concatenated_pieces,
@@ -200,3 +204,34 @@ def test_pieces_in_spark_match_plain_scan(spark):
     raw = [("r1.json", "".join(OBJECTS).encode())]
     df = spark.createDataFrame([(p, bytearray(c)) for p, c in raw], "path string, content binary")
     assert [r["raw"] for r in concatenated_pieces(df).orderBy("position").collect()] == OBJECTS
+
+
+def test_every_record_is_imported_or_rejected(spark, small):
+    want, good = {}, set()
+    for table, scan in (("legacy_archives", scan_lz4_file), ("raw_json_files", scan_concatenated_file)):
+        for file in pd.read_parquet(f"{small}/{table}.parquet").itertuples():
+            for path, kind, position, raw, _, _ in scan(file.path, file.content):
+                if kind == "reject":
+                    want[path, position] = "unreadable", None
+                elif kind == "record":
+                    valid, reason, _, _ = classify_body(raw.encode())
+                    want[path, position] = reason, raw
+                    if valid:
+                        good.add((path, position))
+    rejects = legacy.legacy_reject_table(spark, small).collect()
+    assert len(rejects) == len({(r["path"], r["position"]) for r in rejects})
+    assert {(r["path"], r["position"]): (r["reason"], r["raw"]) for r in rejects} == {k: v for k, v in want.items() if k not in good}
+    assert {r["reason"] for r in rejects} == {"unreadable"}
+    assert {(r["path"], r["position"]) for r in legacy.import_legacy_and_raw(spark, small).collect()} == good
+
+
+def test_invalid_texts_are_rejected_with_their_reason(spark, scratch):
+    # Made-up pieces of files: two records that are no valid events among good ones.
+    pieces = [("a", "run", None, None, None, 0), ("a", "record", 0, '{"cl":"x","ts":1}', None, 7), ("a", "record", 1, "[1]", None, 30),
+              ("a", "reject", 2, None, "record cut off", 40), ("b", "record", 0, '{"cl":1}', None, 0)]
+    table = spark.createDataFrame(pieces, "path string, kind string, position long, raw string, reason string, offset long")
+    texts, rejects = legacy.import_texts(table, scratch + "/import")
+    assert [tuple(r) for r in texts.where("reason IS NULL").collect()] == [("a", 0, '{"cl":"x","ts":1}', "x", 1, None)]
+    assert sorted(tuple(r) for r in rejects.collect()) == [
+        ("a", 1, 30, "malformed", None, "[1]"), ("a", 2, 40, "unreadable", "record cut off", None), ("b", 0, 0, "bad_cl", None, '{"cl":1}')
+    ]
