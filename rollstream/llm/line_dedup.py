@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollstream.llm.frames import stored
+from rollstream.llm.frames import let, stored
 
 #: Size of the sketches (2^12 registers) and their relative standard error.
 SKETCH_LG = 12
@@ -17,25 +17,35 @@ SKETCH_ERROR = 1.04 / math.sqrt(2**SKETCH_LG)
 OWN_SHARE = 0.2
 
 
-def _line_key(line: Column) -> Column:
-    """Hash of a line without regard to the width of white space; NULL if blank."""
-    text = F.trim(F.regexp_replace(line, r"\s+", " "))
-    return F.when(text != "", F.xxhash64(text))
+def _plain(line: Column) -> Column:
+    """A line with its white space as single spaces and none at its ends."""
+    return F.trim(F.regexp_replace(line, r"\s+", " "))
 
 
-def _occurrences(docs: DataFrame, text: str, site: str, min_words: int) -> DataFrame:
-    """One row per line that isn't blank: ``doc`` (hash of the document's lines), ``at``,
-    ``line``, ``words``, ``judged`` (whether it is long enough) and ``site``."""
-    keyed = F.transform(
-        F.split(F.col(f"`{text}`"), "\n"),
-        lambda x: F.struct(_line_key(x).alias("line"), F.size(F.split(F.trim(x), r"\s+")).alias("words")),
-    )
-    rows = docs.select(F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")).alias("site"), keyed.alias("lines"))
-    return (
-        rows.select("site", F.xxhash64("lines").alias("doc"), F.posexplode("lines").alias("at", "of"))
+def _line_key(plain: Column) -> Column:
+    """Hash of a line from :func:`_plain`; NULL if blank."""
+    return F.when(plain != "", F.xxhash64(plain))
+
+
+def _words(plain: Column) -> Column:
+    return F.length(plain) - F.length(F.translate(plain, " ", "")) + 1
+
+
+def _occurrences(docs: DataFrame, doc_id: str, text: str, site: str, min_words: int) -> DataFrame:
+    """One row per line that isn't blank: ``id`` of the document, ``doc`` (hash of its lines), ``at``,
+    ``line``, ``words``, ``judged`` (whether it is long enough) and ``site``.
+
+    The texts are split here alone; the narrow rows are stored for the steps that use them.
+    """
+    plain = F.transform(F.split(F.col(f"`{text}`"), "\n"), _plain)
+    keyed = F.transform(plain, lambda x: F.struct(_line_key(x).alias("line"), _words(x).alias("words")))
+    rows = docs.select(F.col(f"`{doc_id}`").alias("id"), F.coalesce(F.col(f"`{site}`").cast("string"), F.lit("")).alias("site"), keyed.alias("lines"))
+    narrow = (
+        rows.select("id", "site", F.xxhash64("lines").alias("doc"), F.posexplode("lines").alias("at", "of"))
         .where("of.line IS NOT NULL")
-        .select("doc", "at", "of.line", "of.words", (F.col("of.words") >= min_words).alias("judged"), "site")
+        .select("id", "doc", "at", "of.line", "of.words", (F.col("of.words") >= min_words).alias("judged"), "site")
     )
+    return stored(narrow, "lines")
 
 
 def _lines_with_many(rows: DataFrame, values: str, least: int) -> DataFrame:
@@ -52,10 +62,8 @@ def _lines_with_many(rows: DataFrame, values: str, least: int) -> DataFrame:
     return possible.where("sure").select("line").unionByName(exact.select("line"))
 
 
-def boilerplate_lines(
-    docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = 10, min_words: int = 3
-) -> DataFrame:
-    """Hashes (``line``) of the lines that stand on at least ``min_sites`` sites
+def _boilerplate(seen: DataFrame, min_sites: int) -> DataFrame:
+    """Hashes (``line``) of the lines of :func:`_occurrences` that stand on at least ``min_sites`` sites
     and there in at least ``min_sites`` different surroundings.
 
     The surroundings are the nearest lines before and after that aren't blank and don't
@@ -64,7 +72,6 @@ def boilerplate_lines(
     copies may differ in a few lines, only documents with more than ``OWN_SHARE`` of their
     words in lines of their own count.
     """
-    seen = _occurrences(docs, text, site, min_words)
     wide = _lines_with_many(seen, "site", min_sites).select(F.col("line").alias("wide"))
     # Equal documents have equal surroundings, so one of them is enough.
     lines = seen.select("doc", "at", "line", "words", "judged").distinct().join(wide, F.col("line") == F.col("wide"), "left")
@@ -96,27 +103,21 @@ def remove_boilerplate_lines(
     NULL ids are treated like any other row.  A column ``removed_lines`` of the
     input is replaced.
     """
-    bad = boilerplate_lines(docs, text, site, min_sites, min_words)
-    keys = F.transform(F.split(F.col(f"`{text}`"), "\n"), _line_key)
+    seen = _occurrences(docs, doc_id, text, site, min_words)
     # Which of these lines a document holds: a short list of hashes, so the texts
     # themselves are shuffled once at most.
     held = (
-        docs.select(F.col(f"`{doc_id}`").alias("held_by"), F.explode(F.array_distinct(keys)).alias("line"))
-        .join(bad, "line")
-        .groupBy("held_by")
-        .agg(F.collect_set("line").alias("held_lines"))
+        seen.where("judged").join(_boilerplate(seen, min_sites), "line").groupBy(F.col("id").alias("held_by")).agg(F.collect_set("line").alias("held_lines"))
     )
     joined = docs.join(held, docs[f"`{doc_id}`"].eqNullSafe(held["held_by"]), "left")
-    lines = F.split(docs[f"`{text}`"], "\n")
-    words = lambda x: F.size(F.split(F.trim(x), r"\s+"))
-    kept = F.filter(
-        lines,
-        lambda x: ~F.coalesce(F.array_contains(held["held_lines"], _line_key(x)), F.lit(False))
-        | (words(x) < min_words),
-    )
-    clean = F.when(held["held_lines"].isNull(), docs[f"`{text}`"]).otherwise(F.array_join(kept, "\n"))
-    others = [docs[f"`{c}`"] for c in docs.columns if c.lower() not in (text.lower(), "removed_lines")]
-    # In the order of the input, so the result can take its place.
-    at = [c.lower() for c in docs.columns if c.lower() != "removed_lines"].index(text.lower())
-    removed = F.when(held["held_lines"].isNull(), 0).otherwise(F.size(lines) - F.size(kept))
-    return joined.select(*others[:at], clean.alias(text), *others[at:], removed.alias("removed_lines"))
+    listed = held["held_lines"]
+
+    def cleaned(lines: Column) -> Column:
+        kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(listed, _line_key(_plain(x))), F.lit(False)))
+        return let(kept, lambda rest: F.struct(F.array_join(rest, "\n").alias("text"), (F.size(lines) - F.size(rest)).alias("removed")))
+
+    rest = F.when(listed.isNotNull(), let(F.split(docs[f"`{text}`"], "\n"), cleaned))
+    names = [c for c in docs.columns if c.lower() != "removed_lines"]
+    result = joined.select(F.struct(*[docs[f"`{c}`"] for c in names]).alias("row"), listed.isNull().alias("same"), rest.alias("rest"))
+    columns = [F.col(f"row.`{c}`") if c.lower() != text.lower() else F.when(F.col("same"), F.col(f"row.`{c}`")).otherwise(F.col("rest.text")).alias(c) for c in names]
+    return result.select(*columns, F.coalesce("rest.removed", F.lit(0)).alias("removed_lines"))
