@@ -194,11 +194,15 @@ def roll_points(
 
 
 def chunk_width_for(seq_min: int, seq_max: int, count: int, target: int = CHUNK_EVENTS) -> int:
-    """A ``seq`` span holding about ``target`` events on average."""
+    """A ``seq`` span holding about ``target`` events on average.
+
+    It is never wider than ``4 * target``.  As positions are unique, no chunk then holds more
+    events than that, even if a few outlying positions stretch the whole range.
+    """
     if count <= 0:
         return 1
     chunks = max(1, -(-count // target))
-    return max(1, -(-(seq_max - seq_min + 1) // chunks))
+    return max(1, min(-(-(seq_max - seq_min + 1) // chunks), 4 * target))
 
 
 @dataclass(frozen=True)

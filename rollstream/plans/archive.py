@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollstream.functions import time as TB
-from rollstream.operators.admission import admit, chunk_width_for
+from rollstream.operators.admission import admission_state, chunk_width_for, label
 from rollstream.operators.decode import split_messages
 from rollstream.operators.lateness import window_verdict
 from rollstream.operators.mapping import map_fields
@@ -36,12 +36,16 @@ def chunk_width(spark: SparkSession, folder: str) -> int:
     return chunk_width_for(int(lo), int(hi), int(n))
 
 
-def labelled_events(spark: SparkSession, folder: str, with_body: bool = False) -> DataFrame:
-    """Valid events once each with their admission ``label`` and ``day`` (DATE)."""
-    cols = ["seq", "arrival_ts", "cl", "ts", "raw"] + (["body"] if with_body else [])
-    v = split(spark, folder).where("valid").select(*cols).distinct()
-    v = v.withColumn("day", TB.epoch_day("ts"))
-    labelled, _ = admit(v, chunk_width(spark, folder))
+def labelled_events(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Valid events once each: ``seq, ts``, the given columns, ``day`` (DATE) and their admission ``label``.
+
+    The order of events decides the labels, but only their position and day take part in finding
+    them; texts are shuffled once, and only if asked for.
+    """
+    valid = split(spark, folder).where("valid").withColumn("day", TB.epoch_day("ts"))
+    state = admission_state(valid.select("seq", "day").distinct(), chunk_width(spark, folder))
+    events = valid.select("seq", "ts", *columns, "day").distinct()
+    labelled = events.limit(0).withColumn("label", F.lit(None).cast("string")) if state is None else label(events, state)
     return labelled.withColumn("day", F.date_from_unix_date("day"))
 
 
@@ -70,7 +74,7 @@ def archive_high_water(spark: SparkSession, folder: str) -> DataFrame:
     batch = F.floor((F.unix_millis("arrival_ts") - F.lit(origin_ms)) / F.lit(3_600_000)).cast("long")
     m = messages(spark, folder).select(batch.alias("batch_id"), "seq")
     per_batch = m.groupBy("batch_id").agg(F.max("seq").alias("max_seq"))
-    l = labelled_events(spark, folder).where(F.col("label").isin(*ARCHIVED))
+    l = labelled_events(spark, folder, "arrival_ts").where(F.col("label").isin(*ARCHIVED))
     archived = l.select(batch.alias("batch_id"), "seq").groupBy("batch_id").agg(F.count(F.lit(1)).alias("archived"))
     # one row per hour of arrival: a running maximum over a small table
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -86,7 +90,7 @@ def archive_high_water(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_day_archive(spark: SparkSession, folder: str, path: str, batch_id: int = 0) -> None:
     """Write the archive of admitted events of the whole queue as one batch."""
-    l = labelled_events(spark, folder).where(F.col("label").isin(*ARCHIVED))
+    l = labelled_events(spark, folder, "arrival_ts", "cl", "raw").where(F.col("label").isin(*ARCHIVED))
     write_archive(l.select(*ARCHIVE_COLUMNS), path, batch_id)
 
 
@@ -121,7 +125,7 @@ def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     refused = split_messages(m).where(~F.col("valid")).select(
         "seq", F.lit("decode").alias("stage"), "arrival_ts", "body", "reason"
     )
-    l = labelled_events(spark, folder, with_body=True)
+    l = labelled_events(spark, folder, "arrival_ts", "body")
     archive = l.where(~F.col("label").isin(*ARCHIVED)).select(
         "seq", F.lit("archive").alias("stage"), "arrival_ts", "body", F.col("label").alias("reason")
     )
@@ -148,7 +152,7 @@ def sink_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
 def archive_vs_cube_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: purchases archived against purchases counted by the sales
     cube, and the difference (loss or double counting)."""
-    l = labelled_events(spark, folder).where(F.col("label").isin(*ARCHIVED) & (F.col("cl") == "purchase"))
+    l = labelled_events(spark, folder, "cl").where(F.col("label").isin(*ARCHIVED) & (F.col("cl") == "purchase"))
     archived = l.groupBy("day").agg(F.count(F.lit(1)).alias("archived"))
     from rollstream.plans.cubes import cube_rollup
 
