@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ CHUNK = 50_000
 OVERLAP = 2_000
 
 
+#: White space this long overflows the stack of the tokenizer's split pattern.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -42,6 +48,24 @@ def _splitter():
     return regex.compile(SPLIT_PATTERN)
 
 
+def encode_plain(coder, text: str, special: str | tuple = ()) -> np.ndarray:
+    """The ids of ``text`` by a ``tiktoken`` encoding.
+
+    The strings of special tokens are plain text unless ``special`` is ``"all"``.  Very long white space, which
+    the split pattern takes as one piece up to its last character or the end of the text, is encoded
+    as that piece.
+    """
+    some = lambda part: coder.encode_to_numpy(part, allowed_special=special or set(), disallowed_special=())
+    parts, at = [], 0
+    for blanks in LONG_BLANKS.finditer(text) if len(text) >= 100_000 else ():
+        end = blanks.end() - (blanks.end() < len(text))
+        parts.append(some(text[at : blanks.start()]))
+        parts.append(np.array(coder._encode_single_piece(text[blanks.start() : end]), np.uint32))
+        at = end
+    parts.append(some(text[at:]))
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
 def _sync_points(text: str, start: int, low: int, high: int) -> list[int]:
     """Ends of pre-tokens of a chunk at document positions from ``low`` to ``high``.
 
@@ -108,16 +132,14 @@ def _encoded(rows: DataFrame, keys: str, ranks_path: str) -> DataFrame:
     names = [part.split()[0] for part in keys.split(",")]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-
         coder = encoding(ranks_path)
         for rows in batches:
             for low in range(0, len(rows), 500):
                 some = rows.iloc[low : low + 500]
-                ids = [coder.encode_ordinary(text) for text in some["text"]]
+                ids = [encode_plain(coder, text) for text in some["text"]]
                 yield some[names].assign(
-                    ids=[np.asarray(x, dtype="<u4").tobytes() for x in ids],
-                    decoded=[decode(x, ranks_path) for x in ids],
+                    ids=[x.astype("<u4").tobytes() for x in ids],
+                    decoded=[decode(x.tolist(), ranks_path) for x in ids],
                 )
 
     return rows.select(*names, "text").mapInPandas(encode, f"{keys}, ids binary, decoded binary")

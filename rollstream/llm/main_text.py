@@ -68,10 +68,21 @@ class PageTree(HTMLParser):
         self._hidden: list[str] = []
         self._links = 0
         self._line: list[str] = []
+        self._ended = False
         self.feed(html)
+        self._ended = True
         self.close()
         self._end_block()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip what starts like a section of XML; in HTML it is a comment up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or -1
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """A comment that is never closed holds the rest of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 and self._ended else end
+
     def _end_block(self) -> None:
         text = " ".join("".join(self._line).split())
         self._line = []

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollstream.llm.byte_pairs import SPLIT_PATTERN
+from rollstream.llm.byte_pairs import SPLIT_PATTERN, encode_plain
 
 #: Tokens per sequence; documents that are packed together in one task.
 SEQUENCE = 1024
@@ -120,7 +120,7 @@ def pack_documents(
         for batch in batches:
             for low in range(0, len(batch), 500):
                 some = batch.iloc[low : low + 500]
-                ids = [np.asarray(coder.encode(t, allowed_special="all") + [end_id], dtype="<u4").tobytes() for t in some["text"]]
+                ids = [np.append(encode_plain(coder, t, "all"), end_id).astype("<u4").tobytes() for t in some["text"]]
                 yield pd.DataFrame({"id": some["id"], "ids": ids})
 
     groups = max(1, math.ceil(docs.count() / GROUP_DOCS))

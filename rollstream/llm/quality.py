@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollstream.llm.frames import stored
-from rollstream.llm.labelled import TRAINING_ROWS, labelled_sample, positive
+from rollstream.llm.labelled import TRAINING_ROWS, ConstantModel, labelled_sample, positive, split_sample
 
 ROUNDS = 2
 #: Unlabelled documents that take part, and how sure a view must be to pass on a label.
@@ -108,21 +108,24 @@ def _odds(text: Model, page: Model, rows: DataFrame) -> DataFrame:
 
 def train_quality(
     docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: int = ROUNDS, rows: int = TRAINING_ROWS
-) -> QualityModel:
+) -> QualityModel | ConstantModel:
     """Train on up to ``rows`` labelled documents and ``UNLABELLED_ROWS`` others.
 
     A fifth of the labelled documents trains neither view; it calibrates the combination.
-    Without both labels in the sample the views can't be trained, which raises an error.
+    If the sample has one label only, every document gets it as its score; without any labelled
+    document the score is 1.
     """
     known = labelled_sample(docs.select("doc_id", "text", "lang"), labels, label, rows=rows)
     known = stored(_spread(with_views(known)).drop("text"), "labelled")
+    parts = split_sample(known, F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0)
+    if not isinstance(parts, tuple):
+        return ConstantModel("quality_score", 1.0 if parts is None else parts)
+    train, calibrate = parts
     ids = labels.select("doc_id")
     free = docs.select("doc_id").join(ids, "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_ROWS)
     free = docs.select("doc_id", "text", "lang").join(F.broadcast(free), "doc_id", "left_semi")
     free = stored(_spread(with_views(free)).drop("text"), "unlabelled")
 
-    apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
-    train, calibrate = known.where(~apart), known.where(apart)
     text, page = _fit(_text_view(), train), _fit(_page_view(), train)
     for _ in range(rounds):
         lessons = []

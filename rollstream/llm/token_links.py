@@ -15,7 +15,6 @@ import hashlib
 import heapq
 import math
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollstream.llm.byte_pairs import encode_plain
 from rollstream.llm.frames import stored
 from rollstream.llm.packing import default_tokenizer, fast_encoding
 
@@ -42,30 +42,11 @@ TEXT_BYTES = 1_000_000
 #: Runs that are merged in one go.
 FAN_IN = 64
 
-#: White space this long overflows the stack of the tokenizer's split pattern.
-LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
-
 
 def default_pieces() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_plain(coder, text: str) -> np.ndarray:
-    """The ids of ``text``, in which the strings of special tokens are plain text.
-
-    Very long white space, which the split pattern takes as one piece up to its last character
-    or the end of the text, is encoded as that piece.
-    """
-    parts, at = [], 0
-    for blanks in LONG_BLANKS.finditer(text) if len(text) >= 100_000 else ():
-        end = blanks.end() - (blanks.end() < len(text))
-        parts.append(coder.encode_to_numpy(text[at : blanks.start()], disallowed_special=()))
-        parts.append(np.array(coder._encode_single_piece(text[blanks.start() : end]), np.uint32))
-        at = end
-    parts.append(coder.encode_to_numpy(text[at:], disallowed_special=()))
-    return np.concatenate(parts) if len(parts) > 1 else parts[0]
-
-
 @lru_cache(maxsize=1)
 def _piece_model(path: str):
     """The second vocabulary's model and the bytes of each of its tokens."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollstream.llm.frames import let, stored, words_of
-from rollstream.llm.labelled import TRAINING_ROWS, labelled_sample, positive
+from rollstream.llm.labelled import TRAINING_ROWS, ConstantModel, labelled_sample, positive, split_sample
 
 #: Common insults, where the labelled rows are too few to show them.
 INSULTS = ["clown", "disgusting", "dumb", "fool", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "ugly", "vermin", "worthless"]
@@ -102,16 +102,21 @@ def _raw(trees: Model, rows: DataFrame) -> DataFrame:
     return trees.transform(_assembled(rows)).withColumn("raw", positive()).drop("features", "prediction", "rawPrediction", "probability")
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel | ConstantModel:
     """Learn the lexicon, the trees and their isotonic calibration from up to ``rows``
     labelled documents, a quarter of which serves the calibration alone.
 
-    Only ``text`` is an input.  The sample must hold both labels.
+    Only ``text`` is an input.  If the sample has one label only, every document gets it as its
+    score; without any labelled document the score is 0.
     """
     known = stored(labelled_sample(docs.select("doc_id", "text"), labels, label, rows=rows), "labelled")
     apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
-    lexicon = toxic_lexicon(known.where(~apart))
+    parts = split_sample(known, apart)
+    if not isinstance(parts, tuple):
+        return ConstantModel("toxicity", parts or 0.0)
+    lexicon = toxic_lexicon(parts[0])
     features = stored(with_features(known, lexicon).select("doc_id", "label", *FEATURES), "toxicity-features")
-    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.2, seed=11).fit(_assembled(features.where(~apart)))
-    calibration = IsotonicRegression(labelCol="label", featuresCol="raw").fit(_raw(trees, features.where(apart)))
+    train, calibrate = split_sample(features, apart)
+    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.2, seed=11).fit(_assembled(train))
+    calibration = IsotonicRegression(labelCol="label", featuresCol="raw").fit(_raw(trees, calibrate))
     return ToxicityModel(lexicon, trees, calibration)

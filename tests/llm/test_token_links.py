@@ -8,8 +8,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from rollstream.llm import token_links
+from rollstream.llm.byte_pairs import encode_plain
 from rollstream.llm.packing import default_tokenizer, fast_encoding
-from rollstream.llm.token_links import _piece_model, default_pieces, encode_plain, link_tokens, merge_counts
+from rollstream.llm.token_links import _piece_model, default_pieces, link_tokens, merge_counts
 
 #: Made-up texts with what tends to go wrong: signs of other scripts, white space, strings of special tokens.
 TEXTS = [
