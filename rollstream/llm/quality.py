@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Model, Pipeline
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,7 @@ from rollstream.llm.frames import stored
 from rollstream.llm.labelled import TRAINING_ROWS, ConstantModel, labelled_sample, positive, split_sample
 
 ROUNDS = 2
-#: Unlabelled documents that take part, and how sure a view must be to pass on a label.
-UNLABELLED_ROWS = 5_000
+#: How sure a view must be of a document to pass its label on.
 SURE = 0.95
 
 TEXT_BINS = 2048
@@ -32,8 +32,8 @@ def _share(text: Column, pattern: str) -> Column:
 
 
 def with_views(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` with the inputs of both views: ``tokens`` and ``variety`` of the text,
-    and ``page``, an array of numbers about the page."""
+    """``docs`` with the inputs of both views: ``counts`` of the text's words by hash and their
+    ``variety``, and ``page``, numbers about the page."""
     t = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     length = F.length(t)
     lines = F.regexp_count(t, F.lit("\n")) + 1
@@ -45,33 +45,22 @@ def with_views(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataF
         _share(t, r"[^\p{L}\p{N}\s]"),
         _share(t, r"\s"),
     ]
-    return (
-        docs.withColumn("page", F.array(*[p.cast("double") for p in page]))
+    split = (
+        docs.withColumn("page", array_to_vector(F.array(*[p.cast("double") for p in page])))
         .withColumn("tokens", F.split(t, r"(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}\s])|\s+"))
         .withColumn("variety", F.size(F.array_distinct("tokens")) / F.size("tokens"))
     )
+    return HashingTF(inputCol="tokens", outputCol="counts", numFeatures=TEXT_BINS).transform(split).drop("tokens")
 
 
-def _text_view() -> list:
-    return [
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=TEXT_BINS),
-        Normalizer(inputCol="counts", outputCol="shares", p=2.0),
-        VectorAssembler(inputCols=["shares", "variety"], outputCol="features"),
-    ]
-
-
-def _fit(view: list, rows: DataFrame) -> Model:
-    model = LogisticRegression(regParam=1e-3, maxIter=40, labelCol="label", featuresCol="features")
-    return Pipeline(stages=[*view, model]).fit(rows)
-
-
-def _page_view() -> list:
-    return [VectorAssembler(inputCols=[f"page_{i}" for i in range(len(LANGUAGES) + 6)], outputCol="features")]
+def _content(rows: DataFrame) -> DataFrame:
+    """``rows`` of ``with_views`` with ``content``, the text view's features."""
+    shares = Normalizer(inputCol="counts", outputCol="shares", p=2.0).transform(rows)
+    return VectorAssembler(inputCols=["shares", "variety"], outputCol="content").transform(shares).drop("shares")
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """The numbers of ``page`` as columns, as the assembler takes them."""
-    return rows.select("*", *[F.col("page")[i].alias(f"page_{i}") for i in range(len(LANGUAGES) + 6)])
+def _fit(view: str, rows: DataFrame) -> Model:
+    return LogisticRegression(regParam=1e-3, maxIter=40, labelCol="label", featuresCol=view).fit(_content(rows).select("label", view))
 
 
 @dataclass
@@ -88,13 +77,13 @@ class QualityModel:
         Every row is scored; a NULL text counts as empty and a NULL language as unknown.
         """
         whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"))
-        scored = self.both.transform(_odds(self.text, self.page, _spread(with_views(whole))))
+        scored = self.both.transform(_odds(self.text, self.page, with_views(whole)))
         kept = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "quality_score"]
         return scored.select(*kept, positive().alias("quality_score"))
 
 
 def _one_view(model: Model, rows: DataFrame, name: str) -> DataFrame:
-    scored = model.transform(rows)
+    scored = model.transform(_content(rows))
     return scored.select(*rows.columns, positive().alias(name))
 
 
@@ -109,29 +98,28 @@ def _odds(text: Model, page: Model, rows: DataFrame) -> DataFrame:
 def train_quality(
     docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: int = ROUNDS, rows: int = TRAINING_ROWS
 ) -> QualityModel | ConstantModel:
-    """Train on up to ``rows`` labelled documents and ``UNLABELLED_ROWS`` others.
+    """Train on up to ``rows`` labelled documents and on all others that a view is sure of.
 
     A fifth of the labelled documents trains neither view; it calibrates the combination.
     If the sample has one label only, every document gets it as its score; without any labelled
     document the score is 1.
     """
     known = labelled_sample(docs.select("doc_id", "text", "lang"), labels, label, rows=rows)
-    known = stored(_spread(with_views(known)).drop("text"), "labelled")
+    known = stored(with_views(known).drop("text", "lang"), "labelled")
     parts = split_sample(known, F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0)
     if not isinstance(parts, tuple):
         return ConstantModel("quality_score", 1.0 if parts is None else parts)
     train, calibrate = parts
-    ids = labels.select("doc_id")
-    free = docs.select("doc_id").join(ids, "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_ROWS)
-    free = docs.select("doc_id", "text", "lang").join(F.broadcast(free), "doc_id", "left_semi")
-    free = stored(_spread(with_views(free)).drop("text"), "unlabelled")
+    # The views' inputs are stored before the join, which then moves no texts if it has to shuffle.
+    views = stored(with_views(docs.select("doc_id", "text", "lang")).drop("text", "lang"), "views")
+    free = views.join(labels.select("doc_id"), "doc_id", "left_anti")
 
-    text, page = _fit(_text_view(), train), _fit(_page_view(), train)
+    text, page = _fit("content", train), _fit("page", train)
     for _ in range(rounds):
         lessons = []
         for teacher in (page, text):
             taught = _one_view(teacher, free, "p").where((F.col("p") >= SURE) | (F.col("p") <= 1 - SURE))
             lessons.append(taught.withColumn("label", F.round("p")).select(*train.columns))
-        text, page = _fit(_text_view(), train.unionByName(lessons[0])), _fit(_page_view(), train.unionByName(lessons[1]))
+        text, page = _fit("content", train.unionByName(lessons[0])), _fit("page", train.unionByName(lessons[1]))
     both = LogisticRegression(regParam=1e-3, labelCol="label").fit(_odds(text, page, calibrate))
     return QualityModel(text, page, both)

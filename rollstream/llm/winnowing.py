@@ -3,6 +3,9 @@
 The words of a text are hashed in runs of ``k``; from every window of ``window``
 consecutive runs the smallest hash is selected, the rightmost of equal ones.  Two
 texts that share ``k + window - 1`` words in a row therefore share a selected hash.
+
+A short text has few runs of words, and one edit can change them all.  Runs of characters are
+therefore selected from it in the same way, besides those of words.
 """
 
 from __future__ import annotations
@@ -16,22 +19,42 @@ from rollstream.llm.frames import let, words_of
 RUN_WORDS = 5
 WINDOW = 4
 
+#: Texts of fewer characters than this also have runs of characters, of the given length.
+SHORT_TEXT = 500
+RUN_CHARS = 5
+
 #: A selected run is one number: its hash, then its position counted down from
 #: here, so that the smallest number is the smallest hash and its rightmost place.
 _LAST = 2**30 - 1
 
+#: Added to the hash of a run of characters, so that it never equals one of words.
+_CHARS = 2**32
+
 
-def _run_hashes(words: Column, k: int) -> Column:
-    """Hashes of all runs of ``k`` words; one of the whole text if it is shorter."""
+def _run_hashes(units: Column, k: int) -> Column:
+    """Hashes of all runs of ``k`` units; one of the whole text if it is shorter."""
     of = lambda h: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(h) - k, F.lit(0))),
         lambda i: F.hash(*[F.get(h, i + j) for j in range(k)]),
     )
-    return let(F.transform(words, lambda w: F.hash(w)), of)
+    return let(F.transform(units, lambda u: F.hash(u)), of)
+
+
+def _selected(units: Column, k: int, window: int, kind: int = 0) -> Column:
+    """The smallest run of every window as numbers, ``kind`` being added to their hashes."""
+    numbers = F.transform(
+        _run_hashes(units, k),
+        lambda h, i: F.shiftleft(h.cast("long") + 2**31 + kind, 30) + (F.lit(_LAST) - i),
+    )
+    smallest = lambda a: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(a) - window + 1, F.lit(1))),
+        lambda i: F.array_min(F.slice(a, i, window)),
+    )
+    return F.array_distinct(let(numbers, smallest))
 
 
 def fingerprint(text: Column, k: int = RUN_WORDS, window: int = WINDOW) -> Column:
-    """Selected runs of ``text`` as an array of numbers in order of position.
+    """Selected runs of ``text`` as an array of numbers in order of position, those of words first.
 
     Punctuation and white space do not count, unless the text has nothing else.  A NULL text has the fingerprint of an empty one.  ``run_hash`` and
     ``run_position`` take a number apart.
@@ -39,15 +62,10 @@ def fingerprint(text: Column, k: int = RUN_WORDS, window: int = WINDOW) -> Colum
     text = F.coalesce(text, F.lit(""))
     words = F.filter(words_of(text), lambda w: w != "")
     words = let(words, lambda w: F.when(F.size(w) > 0, w).otherwise(F.array(text)))
-    numbers = F.transform(
-        _run_hashes(words, k),
-        lambda h, i: F.shiftleft(h.cast("long") + 2**31, 30) + (F.lit(_LAST) - i),
-    )
-    smallest = lambda a: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(a) - window + 1, F.lit(1))),
-        lambda i: F.array_min(F.slice(a, i, window)),
-    )
-    return F.array_distinct(let(numbers, smallest))
+    characters = lambda w: F.when(
+        F.length(text) < SHORT_TEXT, _selected(F.split(F.array_join(w, " "), ""), RUN_CHARS, window, _CHARS)
+    ).otherwise(F.array().cast("array<bigint>"))
+    return let(words, lambda w: F.concat(_selected(w, k, window), characters(w)))
 
 
 def run_hash(number: Column) -> Column:
@@ -55,7 +73,7 @@ def run_hash(number: Column) -> Column:
 
 
 def run_position(number: Column) -> Column:
-    """Position of the run's first word, from 0."""
+    """Position of the run's first word, or of its first character among the words joined by spaces, from 0."""
     return F.lit(_LAST) - number.bitwiseAND(F.lit(_LAST))
 
 

@@ -61,6 +61,14 @@ def test_fingerprints_keep_the_match_guarantee(spark):
     assert 0 < near[0] < 0.5 and near[1:] == [1.0, 1.0, 0.0]
 
 
+def test_fingerprints_tell_a_short_text_s_edit_from_another_text(spark):
+    rows = [(prose(i, n), prose(i + 100, n)) for n in (3, 4, 6, 9, 15, 40, 120) for i in range(5)]
+    half = "substr(a, 1, length(a) - length(a) div 2) || substr(b, 1, length(a) div 2)"
+    df = spark.createDataFrame(rows, "a string, b string").selectExpr("a", "b", f"{half} AS edited")
+    a, b, edited = (fingerprint(F.col(c)) for c in df.columns)
+    assert df.select((likeness(a, edited) > likeness(a, b)).alias("nearer")).where("NOT nearer").count() == 0
+
+
 def test_search_finds_exact_neighbours_of_few_vectors(spark):
     rng = np.random.default_rng(0)
     good = rng.normal(size=(60, 8)).astype(float)
