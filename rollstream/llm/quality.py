@@ -110,9 +110,9 @@ def train_quality(
     if not isinstance(parts, tuple):
         return ConstantModel("quality_score", 1.0 if parts is None else parts)
     train, calibrate = parts
-    # The views' inputs are stored before the join, which then moves no texts if it has to shuffle.
-    views = stored(with_views(docs.select("doc_id", "text", "lang")).drop("text", "lang"), "views")
-    free = views.join(labels.select("doc_id"), "doc_id", "left_anti")
+    # The sample is small enough to broadcast; labels outside it are left unused.
+    free = docs.select("doc_id", "text", "lang").join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti")
+    free = stored(with_views(free).drop("text", "lang"), "unlabelled")
 
     text, page = _fit("content", train), _fit("page", train)
     for _ in range(rounds):
