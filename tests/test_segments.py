@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollstream.plans.common import SALES
-from rollstream.operators.rollup import merge_rollups
+from rollstream.operators.rollup import merge_partials, merge_rollups
 from rollstream.sinks import cubes
 from rollstream.sinks.cubes import compact_segments, cube_path, query_cube, read_cube, replace_segments, write_segments
 from rollstream.sinks.published import publish, published
+from rollstream.spec import CubeSpec
 
 
 def _rows(spark):
@@ -147,3 +148,20 @@ def test_requests_to_a_stored_cube(spark, scratch):
     assert {r["depId"]: (r["count"], r["x"]) for r in found.collect()} == {k: tuple(v) for k, v in zip(want.index, want.to_numpy())}
     assert all("2024-03-01" not in f for f in found.inputFiles())
     assert query_cube(spark, scratch, spec, first=day + dt.timedelta(days=9)).collect() == []
+
+
+def test_order_of_merging_visitor_counts_makes_no_difference(spark):
+    spec = CubeSpec.from_json({"name": "pages", "rollup": {"dimensions": ["page"], "aggregators": [{"type": "hyperUnique", "name": "visitors", "fieldName": "empId"}]}})
+    hour = F.lit(dt.datetime(2024, 3, 1)).alias("bucket")
+    batches = spark.range(24 * 46).groupBy((F.col("id") % 24).alias("batch")).agg(F.hll_sketch_agg(F.col("id").cast("string"), 12).alias("visitors"))
+    held = spark.createDataFrame(batches.collect(), batches.schema).coalesce(1)
+
+    def merged(order):
+        return merge_partials(held.sortWithinPartitions(order).select(hour, F.lit("p").alias("page"), "visitors"), spec)
+
+    up, down = merged(F.col("batch")), merged(F.col("batch").desc())
+    assert cubes.finalize(up, spec).first() != cubes.finalize(down, spec).first()  # the estimates do differ
+    assert cubes.differences(up, down, spec).collect() == []
+    assert cubes.differences(up, merged(F.col("batch")).limit(0), spec).count() == 1
+    fewer = merge_partials(held.where("batch > 3").select(hour, F.lit("p").alias("page"), "visitors"), spec)
+    assert cubes.differences(up, fewer, spec).count() == 1
