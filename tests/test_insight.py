@@ -1,12 +1,15 @@
 """Visits, credited purchases, event fields and the cost of dimensions against a plain reading."""
 
+import datetime as dt
+import json
 import math
 from collections import Counter, defaultdict
 
-from helpers import dim, metric, read_queue
+from helpers import dim, messages, metric, read_queue
 from rollstream.operators.dimension_cost import dimension_cost
 from rollstream.operators.journeys import credit_last_view, visits
 from rollstream.plans import insight
+from rollstream.plans.common import SALES_DEFINITION
 from rollstream.spec import CubeSpec
 
 
@@ -84,3 +87,17 @@ def test_cost_of_dimensions(spark):
 def test_cost_of_all_live_cubes(spark, small):
     rows = insight.cube_dimension_cost(spark, small).collect()
     assert rows and all(r["rows_without"] <= r["cube_rows"] <= r["events"] for r in rows)
+
+
+def test_fields_of_redelivered_events_count_once(spark, scratch):
+    # Made up: three events, of which one came three times and one twice.
+    queue = messages(spark, ['{"cl": "view", "ts": 1, "page": "a"}', '{"cl": "view", "ts": 2, "page": 7}', '{"cl": "view", "ts": 3}'])
+    for more in (queue, queue.where("seq < 3"), queue.where("seq < 2")):
+        more.write.mode("append").parquet(f"{scratch}/messages.parquet")
+    put = [(1, dt.datetime(2024, 1, 1), "sales", "put", json.dumps(SALES_DEFINITION))]
+    spark.createDataFrame(put, "version int, changed_at timestamp, cube string, action string, definition string").write.parquet(f"{scratch}/cube_versions.parquet")
+    found = insight.event_field_profile(spark, scratch)
+    rows = sorted((r["field"], r["type"], r["events"]) for r in found.collect())
+    assert rows == [("cl", "string", 3), ("page", "number", 1), ("page", "string", 1), ("ts", "number", 3)]
+    # Only redelivered events are held by their position.
+    assert "Join LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
