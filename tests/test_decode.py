@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollstream.operators.decode import split_messages
+from rollstream.operators.decode import decode, split_messages
 from rollstream.plans import validation
 from tests.helpers import messages, read_queue
 
@@ -79,3 +79,8 @@ def test_dedup_redeliveries(spark, small):
     got = validation.dedup_redeliveries(spark, small).collect()
     assert {r["seq"] for r in got} == expected
     assert all(r["copies"] == counts[r["seq"]] for r in got)
+
+
+def test_each_body_is_parsed_once(spark):
+    plan = decode(messages(spark, ['{"cl": "view", "ts": 1}']))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("end of raw\":0") == 1
