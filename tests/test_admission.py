@@ -4,7 +4,7 @@ fold over the events in order."""
 import numpy as np
 import pytest
 
-from rollstream.operators.admission import admit, roll_points
+from rollstream.operators.admission import admit, chunk_width_for, roll_points
 
 
 def _fold(seqs, days, initial=None):
@@ -58,3 +58,8 @@ def test_labels_equal_plain_fold(spark, seed, chunk_width, group_chunks, initial
     assert got == expected
     assert state.carried() == final
     assert rolls[0]["p_final"] == final[0]
+
+
+def test_chunks_stay_small_however_dense_the_positions():
+    for events in (3_000_000, 180_000_000):
+        assert chunk_width_for(1, events, events) <= 300_000
