@@ -4,7 +4,9 @@ fold over the events in order."""
 import numpy as np
 import pytest
 
+from helpers import messages
 from rollstream.operators.admission import admit, chunk_width_for, roll_points
+from rollstream.plans.archive import dead_letters
 
 
 def _fold(seqs, days, initial=None):
@@ -63,3 +65,14 @@ def test_labels_equal_plain_fold(spark, seed, chunk_width, group_chunks, initial
 def test_chunks_stay_small_however_dense_the_positions():
     for events in (3_000_000, 180_000_000):
         assert chunk_width_for(1, events, events) <= 300_000
+
+
+def test_dead_letters_read_the_queue_in_one_pass(spark, scratch):
+    # Made up: a view that opens the day, a purchase two days late with a copy, and no JSON.
+    late = '{"cl": "purchase", "ts": 1703894400000}'
+    queue = messages(spark, ['{"cl": "view", "ts": 1704067200000}', late, "{"])
+    queue.unionByName(queue.where("seq > 1")).write.parquet(f"{scratch}/messages.parquet")
+    found = dead_letters(spark, scratch)
+    rows = sorted((r["seq"], r["stage"], r["reason"]) for r in found.collect())
+    assert rows == [(2, "archive", "too_old"), (2, "lateness", "late"), (3, "decode", "malformed")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [seq") == 1
