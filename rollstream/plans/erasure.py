@@ -32,6 +32,12 @@ def of_account(payload: Column, account: str) -> Column:
     return F.coalesce(J.as_text(J.field(payload, "empId")) == account, F.lit(False))
 
 
+def marked(rows: DataFrame, text: Column, account: str) -> DataFrame:
+    """Messages with ``gone``, whether they are of ``account``; each ``text`` is parsed once."""
+    parsed = once(rows, _wrapped=J.wrapped(text))
+    return once(parsed, gone=of_account(J.unwrapped(F.col("_wrapped"), text), account)).drop("_wrapped")
+
+
 def erase_rows(spark: SparkSession, path: str, text: Column, account: str) -> DataFrame:
     """Take an account's messages out of a table stored by day; ``segment, removed, kept`` per day that held any.
 
@@ -39,12 +45,12 @@ def erase_rows(spark: SparkSession, path: str, text: Column, account: str) -> Da
     all of them change in one step.
     """
     present = published(spark, path)
-    rows = once(read_parts(spark, path, present.schema, list(present.parts)), gone=of_account(J.parse(text), account))
+    rows = marked(read_parts(spark, path, present.schema, list(present.parts)), text, account)
     counts = materialize(rows.groupBy("segment").agg(F.count_if("gone").alias("removed"), F.count_if(~F.col("gone")).alias("kept")).where("removed > 0"))
     days = {str(r["segment"]) for r in counts.select("segment").collect()}
     if days:
         old = [part for part in present.parts if part.segment in days]
-        held = once(read_parts(spark, path, present.schema, old), gone=of_account(J.parse(text), account))
+        held = marked(read_parts(spark, path, present.schema, old), text, account)
         parts = write_parts(held.where("NOT gone").drop("gone"), path)
         if not publish(spark, path, parts, present.schema, lambda part: part not in old, needed=frozenset(old)):
             raise RuntimeError(f"{path} was changed meanwhile; nothing was removed from it")
