@@ -5,7 +5,7 @@ import json
 import pytest
 
 from rollstream.operators.decode import split_messages
-from rollstream.plans import archive, common
+from rollstream.plans import archive, common, insight
 from tests.helpers import messages
 
 AT = 1710115200000  # 2024-03-11
@@ -23,6 +23,12 @@ def _from_queue(df):
     return [name for name in df.inputFiles() if "/messages.parquet/" in name]
 
 
+def test_campaign_sales(spark, tables):
+    sales = insight.campaign_sales(spark, tables)
+    assert _from_queue(sales) == []
+    assert [(r["src"], r["campaign"], r["count"], r["x"]) for r in sales.collect()] == [("mail", "spring", 1, 2.0)]
+
+
 def test_labelled_events(spark, tables):
     labelled = archive.labelled_events(spark, tables, "raw")
     assert _from_queue(labelled) == []
